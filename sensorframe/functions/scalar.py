@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from sensorframe.spec import MONTH_LABELS
 
-# A number cell: optional minus, digits, optionally one decimal mark (comma or
-# point) followed by digits, surrounded by optional white space.
-NUMBER_PATTERN = r"^\s*(-?[0-9]+(?:[.,][0-9]+)?)\s*$"
-# Day/month/year with one or two digits for day and month and four for year.
-DATE_PATTERN = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*$"
-# Hour.minute.second with one or two digits each.
-TIME_PATTERN = r"^\s*([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,2})\s*$"
-BLANK_PATTERN = r"^\s*$"
+# White space trimmed from both ends of text cells.
+WHITESPACE = " \t\n\r\f\u000b"
+# A trimmed number cell: optional minus, digits, optionally one decimal mark
+# (comma or point) followed by digits.
+NUMBER_PATTERN = r"^-?[0-9]+([.,][0-9]+)?$"
+# A trimmed date: day/month/year, one or two digits for day and month, four
+# for year. A trimmed time: hour.minute.second, one or two digits each.
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+TIME_PATTERN = r"^[0-9]{1,2}[.][0-9]{1,2}[.][0-9]{1,2}$"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -27,38 +28,75 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c: str | Column) -> Column:
+    """Text without leading and trailing white space (tabs and newlines too)."""
+    return F.trim(col_of(c), F.lit(WHITESPACE))
+
+
 def parse_decimal(c: str | Column) -> Column:
     """Decimal-comma or decimal-point text to double; anything else is NULL.
 
     ``2,6`` and ``2.6`` read as 2.6; ``NaN``, ``1d``, ``12,3,4``, ``1.234,5``,
     empty text and error dumps read as NULL.
     """
-    num = F.regexp_extract(col_of(c), NUMBER_PATTERN, 1)
-    return F.when(num != "", F.regexp_replace(num, ",", ".").try_cast("double"))
+    return parse_trimmed_decimal(trim_space(c))
+
+
+def parse_trimmed_decimal(t: Column) -> Column:
+    """:func:`parse_decimal` of text already trimmed of white space.
+
+    One anchored pattern check per cell guards the cast, which alone would
+    also accept ``NaN``, ``Infinity`` or ``1d``.
+    """
+    return F.when(
+        t.rlike(NUMBER_PATTERN), F.replace(t, F.lit(","), F.lit(".")).try_cast("double")
+    )
 
 
 def is_blank(c: str | Column) -> Column:
     """True when the text is NULL or only white space."""
-    return F.coalesce(col_of(c).rlike(BLANK_PATTERN), F.lit(True))
+    return F.coalesce(trim_space(c) == F.lit(""), F.lit(True))
 
 
-def parse_local_timestamp(date_text: str | Column, time_text: str | Column) -> Column:
-    """``d/M/yyyy`` and ``H.m.s`` text to a wall-clock TIMESTAMP_NTZ.
+def is_empty(t: Column) -> Column:
+    """True when already trimmed text is NULL or empty."""
+    return F.coalesce(t == F.lit(""), F.lit(True))
 
-    Impossible dates (31/02), hours above 23 and minutes or seconds above 59
-    give NULL instead of rolling over.
-    """
-    d, t = col_of(date_text), col_of(time_text)
 
-    def part(text: Column, pattern: str, i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).try_cast("int")
+def split_date_time(date_text: Column, time_text: Column) -> tuple[Column, Column]:
+    """Trimmed date and time text to arrays of their numeric fields, NULL
+    unless the text has the ``d/M/yyyy`` and ``H.m.s`` shapes. Both
+    separators split without compiling a pattern per call."""
+    dp = F.when(date_text.rlike(DATE_PATTERN), F.split(date_text, "/"))
+    tp = F.when(time_text.rlike(TIME_PATTERN), F.split(time_text, "\\."))
+    return dp, tp
 
-    day, month, year = (part(d, DATE_PATTERN, i) for i in (1, 2, 3))
-    hour, minute, second = (part(t, TIME_PATTERN, i) for i in (1, 2, 3))
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+
+def timestamp_from_fields(dp: Column, tp: Column) -> Column:
+    """A TIMESTAMP_NTZ from the arrays of :func:`split_date_time`; NULL for
+    impossible dates, hours above 23 and minutes or seconds above 59."""
+
+    def part(parts: Column, i: int) -> Column:
+        return parts.getItem(i).cast("int")
+
+    minute, second = part(tp, 1), part(tp, 2)
+    ts = F.try_make_timestamp_ntz(
+        part(dp, 2), part(dp, 1), part(dp, 0), part(tp, 0), minute, second
+    )
     return F.when((second < 60) & (minute < 60), ts)
 
 
+def parse_local_timestamp(date_text: str | Column, time_text: str | Column) -> Column:
+    """``d/M/yyyy`` and ``H.m.s`` text to a wall-clock TIMESTAMP_NTZ.
+
+    Surrounding white space is ignored. Impossible dates (31/02), hours
+    above 23 and minutes or seconds above 59 give NULL instead of rolling
+    over.
+    """
+    dp, tp = split_date_time(trim_space(date_text), trim_space(time_text))
+    return timestamp_from_fields(dp, tp)
+
+
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp.
 

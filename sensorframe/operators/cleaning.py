@@ -12,20 +12,25 @@ The cleaning job runs in four steps:
 4. **Fill** every measure but NMHC linearly in time per logger and add
    calendar columns (:func:`clean_readings`).
 
-Deduplication shuffles once on the line key ``(source_file, line_no)``.
-Copies of one line are few, so that key never concentrates work in one
-task, and Spark keeps only the first row per key before the shuffle.
+Deduplication needs all copies of a line in one task, so raw lines are
+hash-partitioned on the line key ``(source_file, line_no)`` first and typed
+after the exchange: the exchange carries compact text, the parsing runs on
+as many tasks as there are shuffle partitions whatever the input's file
+layout, and the rank window reuses that partitioning without a second
+exchange. Copies of one line are few, so the key never concentrates work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.scalar import (
-    is_blank,
-    parse_decimal,
-    parse_local_timestamp,
+    is_empty,
+    parse_trimmed_decimal,
+    split_date_time,
+    timestamp_from_fields,
+    trim_space,
     weekday_name,
 )
 from sensorframe.operators.impute import interpolate_time
@@ -35,24 +40,51 @@ LINE_META = ("device", "source_file", "line_no")
 REASONS = ("blank", "no_date", "bad_timestamp", "repeat")
 
 
-def _typed(raw: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Raw lines with ``ts``, typed measures and the first content-based reason."""
-    blank = is_blank("reading_date") & is_blank("reading_time")
+def _by_line_key(raw: DataFrame) -> DataFrame:
+    return raw.repartition("source_file", "line_no")
+
+
+def _typed(raw: DataFrame, spec: SeriesSpec, repartition: bool = True) -> DataFrame:
+    """Raw lines with ``ts``, typed measures and the first content-based reason.
+
+    Each text cell is trimmed once in its own projection and the later steps
+    refer to the trimmed column, so no cell is trimmed or split twice.
+    """
+    src = _by_line_key(raw) if repartition else raw
+    trimmed = src.select(
+        *LINE_META,
+        "received_at",
+        trim_space("reading_date").alias("_d"),
+        trim_space("reading_time").alias("_t"),
+        *[trim_space(m).alias(m) for m in spec.measures],
+    )
+    dp, tp = split_date_time(F.col("_d"), F.col("_t"))
+    blank = is_empty(F.col("_d")) & is_empty(F.col("_t"))
     for m in spec.measures:
-        blank = blank & is_blank(m)
-    ts = parse_local_timestamp("reading_date", "reading_time")
-    content_reason = (
-        F.when(blank, F.lit("blank"))
-        .when(is_blank("reading_date"), F.lit("no_date"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
+        blank = blank & is_empty(F.col(m))
+    fields = trimmed.select(
+        *LINE_META,
+        "received_at",
+        dp.alias("_dp"),
+        tp.alias("_tp"),
+        blank.alias("_blank"),
+        is_empty(F.col("_d")).alias("_no_date"),
+        *[parse_trimmed_decimal(F.col(m)).alias(m) for m in spec.measures],
     )
-    return raw.select(
+    typed = fields.select(
         *LINE_META,
         "received_at",
-        ts.alias(spec.ts),
-        *[parse_decimal(m).alias(m) for m in spec.measures],
-        content_reason.alias("_reason"),
+        timestamp_from_fields(F.col("_dp"), F.col("_tp")).alias(spec.ts),
+        *spec.measures,
+        "_blank",
+        "_no_date",
+    )
+    content_reason = (
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(F.col("_no_date"), F.lit("no_date"))
+        .when(F.col(spec.ts).isNull(), F.lit("bad_timestamp"))
     )
+    return typed.withColumn("_reason", content_reason).drop("_blank", "_no_date")
 
 
 def parse_raw_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
@@ -61,13 +93,21 @@ def parse_raw_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataF
     Repeated lines stay; the -200 code is still a number here. The station
     text and the unnamed trailing columns are dropped.
     """
-    ts = parse_local_timestamp("reading_date", "reading_time")
-    return raw.select(
-        *LINE_META,
-        "received_at",
-        ts.alias(spec.ts),
-        *[parse_decimal(m).alias(m) for m in spec.measures],
-    ).where(F.col(spec.ts).isNotNull())
+    typed = _typed(raw, spec, repartition=False)
+    return typed.where(F.col(spec.ts).isNotNull()).drop("_reason")
+
+
+def _candidate_rank() -> Column:
+    """Row number within a line key, accepted candidates first, earliest first.
+
+    Ranking all rows (rather than filtering candidates before the window)
+    keeps the parsing on the far side of the line-key exchange: a filter
+    below the window would be pushed into the scan.
+    """
+    w = Window.partitionBy("source_file", "line_no").orderBy(
+        F.col("_reason").isNull().desc(), "received_at"
+    )
+    return F.row_number().over(w)
 
 
 def classify_lines(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
@@ -77,12 +117,14 @@ def classify_lines(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame
     copy of each ``(source_file, line_no)`` are ``repeat``.
     """
     typed = _typed(raw, spec)
-    candidate = F.col("_reason").isNull()
-    w = Window.partitionBy("source_file", "line_no", candidate).orderBy("received_at")
     reason = F.coalesce(
-        F.col("_reason"), F.when(F.row_number().over(w) > 1, F.lit("repeat"))
+        F.col("_reason"), F.when(F.col("_rn") > 1, F.lit("repeat"))
+    )
+    return (
+        typed.withColumn("_rn", _candidate_rank())
+        .withColumn("reason", reason)
+        .drop("_reason", "_rn")
     )
-    return typed.withColumn("reason", reason).drop("_reason")
 
 
 def validate_raw_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
@@ -93,17 +135,12 @@ def validate_raw_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> Da
 
 
 def accepted_lines(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Accepted lines, typed but not masked, each key once with its arrival time.
-
-    The rank filter right above the window lets Spark keep one row per key
-    in every map task before the shuffle.
-    """
-    typed = _typed(raw, spec).where(F.col("_reason").isNull()).drop("_reason")
-    w = Window.partitionBy("source_file", "line_no").orderBy("received_at")
+    """Accepted lines, typed but not masked, each key once with its arrival time."""
+    typed = _typed(raw, spec)
     return (
-        typed.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        typed.withColumn("_rn", _candidate_rank())
+        .where((F.col("_rn") == 1) & F.col("_reason").isNull())
+        .drop("_rn", "_reason")
     )
 
 

@@ -28,39 +28,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorframe.functions.scalar import epoch_micros
 from sensorframe.spec import DEFAULT_SPEC, SeriesSpec
 
 
-def _anchor(t: Column, v: Column) -> Column:
-    return F.struct(t.alias("t"), v.alias("v"))
+def _observed(c: str, spec: SeriesSpec) -> Column:
+    """The line as an anchor for column ``c``, NULL where ``c`` is NULL.
 
-
-def _slim(name: str) -> Column:
-    """An end observation reduced to ``(t, v)``, NULL when there is none."""
-    c = F.col(name)
-    return F.when(c.isNotNull(), _anchor(c["t"], c["v"]))
+    Fields follow the line order, so comparing anchors compares lines.
+    """
+    return F.when(
+        F.col(c).isNotNull(),
+        F.struct(
+            F.col(spec.ts).alias("ts"),
+            *[F.col(k) for k in spec.line_key],
+            F.col(c).alias("v"),
+        ),
+    )
 
 
-def interpolate_time(
+def nearest_observations(
     df: DataFrame,
     cols: Sequence[str],
     spec: SeriesSpec = DEFAULT_SPEC,
     bucket: Column | None = None,
 ) -> DataFrame:
-    """Fill NULLs of ``cols`` linearly in time within each series.
+    """Add ``_prev_<c>`` and ``_next_<c>`` anchors for every column in ``cols``.
 
-    With nearest observations ``(t0, v0)`` before and ``(t1, v1)`` after in
-    the order ``spec.order``, a gap takes ``v0 + (v1 - v0) * (t - t0) /
-    (t1 - t0)``, or ``v0`` when ``t1 = t0``. Observed values, row count and
-    all other columns are unchanged; a column NULL throughout a series stays
-    NULL. ``bucket`` (default: the calendar day of ``ts``) only sets how the
-    work is split and never changes the result.
+    ``_prev_<c>`` is the nearest line at or before this one (in
+    ``spec.order``, within the same series) whose ``c`` is not NULL, and
+    ``_next_<c>`` the nearest one at or after it; each is a struct
+    ``(ts, <line key>, v)`` or NULL when no such line exists. ``bucket``
+    (default: the calendar day of ``ts``) only sets how the work is split.
     """
-    key, ts = spec.key, spec.ts
+    key = spec.key
     order = list(spec.order)
-    b = bucket if bucket is not None else F.to_date(F.col(ts))
-    base = df.withColumn("_b", b).withColumn("_us", epoch_micros(ts))
+    b = bucket if bucket is not None else F.to_date(F.col(spec.ts))
+    base = df.withColumn("_b", b)
 
     part = [key, "_b"]
     frame = (Window.unboundedPreceding, Window.currentRow)
@@ -70,30 +73,22 @@ def interpolate_time(
         .orderBy(*[F.col(c).desc() for c in order])
         .rowsBetween(*frame)
     )
-
-    def observed(c: str) -> Column:
-        return F.when(F.col(c).isNotNull(), _anchor(F.col("_us"), F.col(c)))
-
     windowed = base.withColumns(
-        {f"_p_{c}": F.last(observed(c), ignorenulls=True).over(fwd) for c in cols}
+        {
+            f"_p_{c}": F.last(_observed(c, spec), ignorenulls=True).over(fwd)
+            for c in cols
+        }
     ).withColumns(
-        {f"_n_{c}": F.last(observed(c), ignorenulls=True).over(bwd) for c in cols}
+        {
+            f"_n_{c}": F.last(_observed(c, spec), ignorenulls=True).over(bwd)
+            for c in cols
+        }
     )
 
-    # First and last observation of each bucket, ordered like the lines.
-    def ranked(c: str) -> Column:
-        return F.when(
-            F.col(c).isNotNull(),
-            F.struct(
-                F.col("_us").alias("t"),
-                *[F.col(o) for o in spec.line_key],
-                F.col(c).alias("v"),
-            ),
-        )
-
+    # First and last observation of each bucket, then carried across buckets.
     ends = base.groupBy(*part).agg(
-        *[F.max(ranked(c)).alias(f"_last_{c}") for c in cols],
-        *[F.min(ranked(c)).alias(f"_first_{c}") for c in cols],
+        *[F.max(_observed(c, spec)).alias(f"_last_{c}") for c in cols],
+        *[F.min(_observed(c, spec)).alias(f"_first_{c}") for c in cols],
     )
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1
@@ -105,21 +100,11 @@ def interpolate_time(
         F.col(key).alias("_ck"),
         F.col("_b").alias("_cb"),
         *[
-            F.last(
-                _slim(f"_last_{c}"),
-                ignorenulls=True,
-            )
-            .over(before)
-            .alias(f"_cp_{c}")
+            F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_cp_{c}")
             for c in cols
         ],
         *[
-            F.last(
-                _slim(f"_first_{c}"),
-                ignorenulls=True,
-            )
-            .over(after)
-            .alias(f"_cn_{c}")
+            F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_cn_{c}")
             for c in cols
         ],
     )
@@ -129,22 +114,48 @@ def interpolate_time(
         (windowed[key].eqNullSafe(carried["_ck"])) & (windowed["_b"] == carried["_cb"]),
         "left",
     )
+    return joined.select(
+        *df.columns,
+        *[F.coalesce(f"_p_{c}", f"_cp_{c}").alias(f"_prev_{c}") for c in cols],
+        *[F.coalesce(f"_n_{c}", f"_cn_{c}").alias(f"_next_{c}") for c in cols],
+    )
 
-    def filled(c: str) -> Column:
-        p = F.coalesce(F.col(f"_p_{c}"), F.col(f"_cp_{c}"))
-        n = F.coalesce(F.col(f"_n_{c}"), F.col(f"_cn_{c}"))
-        dt = (F.col("_us") - p["t"]).cast("double")
-        span = (n["t"] - p["t"]).cast("double")
-        return (
-            F.when(F.col(c).isNotNull(), F.col(c))
-            .when(p.isNull(), n["v"])
-            .when(n.isNull(), p["v"])
-            .when(span == 0, p["v"])
-            .otherwise(p["v"] + (n["v"] - p["v"]) * dt / span)
-        )
 
-    return joined.select(
-        *[filled(c).alias(c) if c in cols else F.col(c) for c in df.columns]
+def interpolated_value(c: str, spec: SeriesSpec = DEFAULT_SPEC) -> Column:
+    """The filled value of ``c`` from the anchors of :func:`nearest_observations`."""
+    p, n = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
+    ts = F.col(spec.ts)
+    dt = F.timestamp_diff("MICROSECOND", p["ts"], ts).cast("double")
+    span = F.timestamp_diff("MICROSECOND", p["ts"], n["ts"]).cast("double")
+    return (
+        F.when(F.col(c).isNotNull(), F.col(c))
+        .when(p.isNull(), n["v"])
+        .when(n.isNull(), p["v"])
+        .when(span == 0, p["v"])
+        .otherwise(p["v"] + (n["v"] - p["v"]) * dt / span)
+    )
+
+
+def interpolate_time(
+    df: DataFrame,
+    cols: Sequence[str],
+    spec: SeriesSpec = DEFAULT_SPEC,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Fill NULLs of ``cols`` linearly in time within each series.
+
+    With nearest observations ``(t0, v0)`` before and ``(t1, v1)`` after in
+    the order ``spec.order``, a gap takes ``v0 + (v1 - v0) * (t - t0) /
+    (t1 - t0)``, or ``v0`` when ``t1 = t0``. Observed values, row count and
+    all other columns are unchanged; a column NULL throughout a series stays
+    NULL. ``bucket`` only sets how the work is split, never the result.
+    """
+    anchored = nearest_observations(df, cols, spec, bucket)
+    return anchored.select(
+        *[
+            interpolated_value(c, spec).alias(c) if c in cols else F.col(c)
+            for c in df.columns
+        ]
     )
 
 
