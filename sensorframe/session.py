@@ -38,8 +38,9 @@ def build_session(
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
+    # SQL settings also apply to a session that already existed.
     for k, v in conf.items():
-        if not k.startswith("spark.ui"):
+        if k.startswith("spark.sql."):
             spark.conf.set(k, v)
     return spark
 
