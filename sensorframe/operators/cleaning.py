@@ -44,7 +44,7 @@ def _by_line_key(raw: DataFrame) -> DataFrame:
     return raw.repartition("source_file", "line_no")
 
 
-def _typed(raw: DataFrame, spec: SeriesSpec, repartition: bool = True) -> DataFrame:
+def typed_lines(raw: DataFrame, spec: SeriesSpec, repartition: bool = True) -> DataFrame:
     """Raw lines with ``ts``, typed measures and the first content-based reason.
 
     Each text cell is trimmed once in its own projection and the later steps
@@ -93,7 +93,7 @@ def parse_raw_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataF
     Repeated lines stay; the -200 code is still a number here. The station
     text and the unnamed trailing columns are dropped.
     """
-    typed = _typed(raw, spec, repartition=False)
+    typed = typed_lines(raw, spec, repartition=False)
     return typed.where(F.col(spec.ts).isNotNull()).drop("_reason")
 
 
@@ -116,7 +116,7 @@ def classify_lines(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame
     Among lines that pass the content checks, all but the earliest received
     copy of each ``(source_file, line_no)`` are ``repeat``.
     """
-    typed = _typed(raw, spec)
+    typed = typed_lines(raw, spec)
     reason = F.coalesce(
         F.col("_reason"), F.when(F.col("_rn") > 1, F.lit("repeat"))
     )
@@ -136,7 +136,7 @@ def validate_raw_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> Da
 
 def accepted_lines(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Accepted lines, typed but not masked, each key once with its arrival time."""
-    typed = _typed(raw, spec)
+    typed = typed_lines(raw, spec)
     return (
         typed.withColumn("_rn", _candidate_rank())
         .where((F.col("_rn") == 1) & F.col("_reason").isNull())
