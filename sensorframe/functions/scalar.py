@@ -122,7 +122,9 @@ def format_fixed2(c: str | Column) -> Column:
     The value is rounded half to even first, so the text never rounds a tie up.
     """
     r = round_half_even(c, 2)
-    return F.coalesce(F.format_string("%.2f", r), F.lit("nan"))
+    # Java formats a NULL argument as text ("nu" at this precision), so the
+    # NULL case is decided before formatting.
+    return F.when(r.isNull(), F.lit("nan")).otherwise(F.format_string("%.2f", r))
 
 
 def format_count(c: str | Column) -> Column:

@@ -130,8 +130,11 @@ def _pearson(a: str, b: str) -> tuple[Column, Column]:
     """Pairwise-complete count and Pearson r of two columns; r is NULL for
     fewer than two pairs or a constant side, and clipped to [-1, 1]."""
     n = F.regr_count(b, a)
-    r = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
-    return n, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    sxx, syy = F.regr_sxx(b, a), F.regr_syy(b, a)
+    r = F.regr_sxy(b, a) / F.sqrt(sxx * syy)
+    # greatest/least skip NULLs, so the clip applies only to defined values.
+    clipped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return n, F.when((sxx > 0) & (syy > 0), clipped)
 
 
 def correlation_pairs(

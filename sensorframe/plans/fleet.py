@@ -563,8 +563,9 @@ def _pair_sql(a: str, b: str) -> str:
         r = f"CASE WHEN regr_sxx({b}, {a}) > 0 THEN 1.0 END"
     else:
         r = (
+            f"CASE WHEN regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 THEN "
             f"greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / "
-            f"nullif(sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})), 0)))"
+            f"sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))) END"
         )
     return (
         f"SELECT device, '{a}' AS measure_a, '{b}' AS measure_b, "
