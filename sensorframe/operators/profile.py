@@ -126,15 +126,9 @@ def skewness(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-def _pearson(a: str, b: str) -> tuple[Column, Column]:
-    """Pairwise-complete count and Pearson r of two columns; r is NULL for
-    fewer than two pairs or a constant side, and clipped to [-1, 1]."""
-    n = F.regr_count(b, a)
-    sxx, syy = F.regr_sxx(b, a), F.regr_syy(b, a)
-    r = F.regr_sxy(b, a) / F.sqrt(sxx * syy)
-    # greatest/least skip NULLs, so the clip applies only to defined values.
-    clipped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    return n, F.when((sxx > 0) & (syy > 0), clipped)
+# Relative size below which a pair's sum of squares counts as zero: a
+# measure constant over the pair's lines leaves only rounding noise there.
+CONSTANT_TOLERANCE = 1e-10
 
 
 def correlation_pairs(
@@ -145,41 +139,98 @@ def correlation_pairs(
 ) -> DataFrame:
     """``(group..., measure_a, measure_b, n_pairs, r)`` for the given pairs.
 
-    One grouped aggregate computes every pair from stable co-moment
-    buffers; a pair ``(a, a)`` is 1 wherever its variance is defined.
+    Each pair uses the lines where both measures are present. The lines are
+    reduced in one pass to plain sums per group and null pattern (which
+    measures are present): the count, the sum of each measure and of each
+    product, after centring every measure on its group mean so that the
+    sums stay well conditioned. A pair then combines the few patterns that
+    hold both of its measures; r is NULL for fewer than two lines or a
+    measure constant over them. ``(a, a)`` is 1 wherever defined.
     ``mirror=True`` also emits ``(b, a)`` for every pair with ``a != b``.
     """
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        n, r = _pearson(a, b)
-        if a == b:
-            r = F.when(F.regr_sxx(b, a) > 0, F.lit(1.0))
-        aggs += [n.alias(f"_n{i}"), r.alias(f"_r{i}")]
-    wide = df.groupBy(*group).agg(*aggs)
-    rows = F.inline(
-        F.array(
-            *[
+    g = list(group)
+    cols = sorted({c for p in pairs for c in p}, key=[c for p in pairs for c in p].index)
+    idx = {c: i for i, c in enumerate(cols)}
+    means = df.groupBy(*g).agg(*[F.avg(c).alias(f"_mu_{i}") for i, c in enumerate(cols)])
+    centred = df.join(means, g, "left").select(
+        *g,
+        *[(F.col(c) - F.col(f"_mu_{i}")).alias(f"_x{i}") for i, c in enumerate(cols)],
+    )
+    mask = sum(
+        (F.when(F.col(f"_x{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(len(cols))),
+        F.lit(0),
+    )
+    zero = {i: F.coalesce(F.col(f"_x{i}"), F.lit(0.0)) for i in range(len(cols))}
+    needed = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(i, i) for i in range(len(cols))})
+    sums = centred.groupBy(*g, mask.alias("_mask")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(zero[i]).alias(f"_s{i}") for i in range(len(cols))],
+        *[F.sum(zero[i] * zero[j]).alias(f"_q{i}_{j}") for i, j in needed],
+    )
+
+    def q(i: int, j: int) -> Column:
+        a, b = min(i, j), max(i, j)
+        return F.col(f"_q{a}_{b}")
+
+    out_pairs = list(pairs)
+    if mirror:
+        out_pairs += [(b, a) for a, b in pairs if a != b]
+    per_pair = []
+    for a, b in out_pairs:
+        i, j = idx[a], idx[b]
+        both = (F.col("_mask").bitwiseAND(F.lit((1 << i) | (1 << j)))) == F.lit((1 << i) | (1 << j))
+        per_pair.append(
+            F.when(
+                both,
                 F.struct(
                     F.lit(a).alias("measure_a"),
                     F.lit(b).alias("measure_b"),
-                    F.col(f"_n{i}").alias("n_pairs"),
-                    F.col(f"_r{i}").alias("r"),
-                )
-                for i, (a, b) in enumerate(pairs)
-            ],
-            *[
-                F.struct(
-                    F.lit(b).alias("measure_a"),
-                    F.lit(a).alias("measure_b"),
-                    F.col(f"_n{i}").alias("n_pairs"),
-                    F.col(f"_r{i}").alias("r"),
-                )
-                for i, (a, b) in enumerate(pairs)
-                if mirror and a != b
-            ],
+                    F.col("_n").alias("n"),
+                    F.col(f"_s{i}").alias("sa"),
+                    F.col(f"_s{j}").alias("sb"),
+                    q(i, j).alias("sab"),
+                    q(i, i).alias("saa"),
+                    q(j, j).alias("sbb"),
+                ),
+            )
         )
+    exploded = sums.select(*g, F.explode(F.array(*per_pair)).alias("_p")).where(
+        F.col("_p").isNotNull()
+    ).select(*g, "_p.*")
+    totals = exploded.groupBy(*g, "measure_a", "measure_b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")]
+    )
+    n = F.col("n").cast("double")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    varies_a = sxx > F.lit(CONSTANT_TOLERANCE) * F.col("saa")
+    varies_b = syy > F.lit(CONSTANT_TOLERANCE) * F.col("sbb")
+    r = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+    defined = (F.col("n") >= 2) & varies_a & varies_b
+    diagonal = F.col("measure_a") == F.col("measure_b")
+    scored = totals.select(
+        *g,
+        "measure_a",
+        "measure_b",
+        F.col("n").cast("long").alias("n_pairs"),
+        F.when(defined & diagonal, F.lit(1.0)).when(defined, r).alias("r"),
+    )
+    # Pairs no line holds still get a row, with n_pairs 0 and r NULL.
+    groups = df.select(*g).distinct()
+    pair_rows = F.inline(
+        F.array(
+            *[F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b")) for a, b in out_pairs]
+        )
+    )
+    every = groups.select(*g, pair_rows)
+    return every.join(scored, [*g, "measure_a", "measure_b"], "left").select(
+        *g,
+        "measure_a",
+        "measure_b",
+        F.coalesce(F.col("n_pairs"), F.lit(0).cast("long")).alias("n_pairs"),
+        "r",
     )
-    return wide.select(*group, rows)
 
 
 def correlation_matrix(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
