@@ -5,7 +5,8 @@ The cleaning job is the one step that reads raw lines. It writes:
 * ``quarantine``: rejected lines with their reason;
 * ``masked``: each accepted line once, typed, codes as NULL;
 * ``clean``: filled lines with calendar columns, partitioned by month of
-  reading so that date-range reports read only the months they need;
+  reading so that date-range reports read only the months they need; each
+  file holds one month of a subset of loggers, sorted by logger and time;
 * ``missing_report``: the missing-value report beside the clean table.
 
 The classified lines are written once and both the quarantine and the
@@ -50,8 +51,8 @@ def run_cleaning_job(
     clean = cleaning.fill_masked(masked, spec)
     (
         clean.withColumn(PARTITION, F.date_format(spec.ts, "yyyy-MM"))
-        .repartition(PARTITION)
-        .sortWithinPartitions(spec.key, spec.ts)
+        .repartition(PARTITION, spec.key)
+        .sortWithinPartitions(PARTITION, spec.key, spec.ts)
         .write.mode("overwrite")
         .partitionBy(PARTITION)
         .parquet(paths["clean"])
