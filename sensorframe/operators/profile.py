@@ -152,10 +152,17 @@ def correlation_pairs(
     cols = sorted({c for p in pairs for c in p}, key=[c for p in pairs for c in p].index)
     idx = {c: i for i, c in enumerate(cols)}
     means = df.groupBy(*g).agg(*[F.avg(c).alias(f"_mu_{i}") for i, c in enumerate(cols)])
-    centred = df.join(means, g, "left").select(
-        *g,
-        *[(F.col(c) - F.col(f"_mu_{i}")).alias(f"_x{i}") for i, c in enumerate(cols)],
-    )
+    if g:
+        centred = df.join(means, g, "left").select(
+            *g,
+            *[(F.col(c) - F.col(f"_mu_{i}")).alias(f"_x{i}") for i, c in enumerate(cols)],
+        )
+    else:
+        # One pooled group: its means are one row, read as a scalar subquery.
+        mu = means.select(F.struct(*means.columns)).scalar()
+        centred = df.select(
+            *[(F.col(c) - mu[f"_mu_{i}"]).alias(f"_x{i}") for i, c in enumerate(cols)]
+        )
     mask = sum(
         (F.when(F.col(f"_x{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(len(cols))),
         F.lit(0),

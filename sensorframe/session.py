@@ -53,10 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     A local session without the setting gets a fresh folder of its own; a
     cluster session without it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or (
-        spark.sparkContext.getCheckpointDir()
-    )
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

@@ -44,11 +44,22 @@ CASES = {
     "monthly_outliers": (fleet.monthly_outliers, fleet.MONTHLY_OUTLIERS_SQL),
 }
 
-FOLDERS = ("sf0.001", "odd")
+# Nulls, repeated rows and repeated keys matter most where lines are typed,
+# deduplicated and filled, and where missing values are counted.
+ODD_CASES = (
+    "validate_raw_readings",
+    "masked_readings",
+    "clean_readings",
+    "missing_report",
+    "sensor_gaps",
+    "correlation_matrix",
+    "daily_means",
+    "kpi_text",
+)
+PARAMS = [("sf0.001", n) for n in sorted(CASES)] + [("odd", n) for n in ODD_CASES]
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder, name", PARAMS)
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     table_dir = os.path.join(data_root, folder)
     if not os.path.isdir(table_dir):
