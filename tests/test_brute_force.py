@@ -71,9 +71,16 @@ def test_per_device_calibration(spark, sf_small, clean_pd):
         if len(part) < 10:
             assert pd.isna(got.loc[device, "r2"])
             continue
-        x = np.column_stack([np.ones(len(part)), part[list(SPEC.features)].to_numpy()])
+        feats = part[list(SPEC.features)].to_numpy()
+        x = np.column_stack([np.ones(len(part)), feats])
         y = part[SPEC.label].to_numpy()
-        if np.linalg.matrix_rank(x) < x.shape[1] or np.var(y) == 0:
+        sd = feats.std(axis=0)
+        if np.any(sd == 0) or np.linalg.cond(np.corrcoef(feats, rowvar=False)) > 1e10:
+            # Numerically dependent features: no unique fit, so no score.
+            assert pd.isna(got.loc[device, "r2"])
+            continue
+        if np.ptp(y) <= 1e-9 * max(1.0, np.abs(y).max()):
+            # A label constant up to rounding has no variance to explain.
             continue
         beta = np.linalg.lstsq(x, y, rcond=None)[0]
         res = y - x @ beta
