@@ -548,13 +548,16 @@ FROM ({_LONG}) GROUP BY device, measure"""
 
 SKEWNESS_SQL = f"""WITH {_W},
 l AS ({_LONG}),
-m AS (SELECT device, measure, avg(value) AS mu, count(value) AS n FROM l GROUP BY ALL),
+m AS (
+  SELECT device, measure, avg(value) AS mu, count(value) AS n,
+    min(value) < max(value) AS varies
+  FROM l GROUP BY ALL),
 c AS (
-  SELECT l.device, l.measure, any_value(m.n) AS n,
+  SELECT l.device, l.measure, any_value(m.n) AS n, any_value(m.varies) AS varies,
     avg(power(l.value - m.mu, 2)) AS m2, avg(power(l.value - m.mu, 3)) AS m3
   FROM l JOIN m USING (device, measure) GROUP BY ALL)
 SELECT device, measure, n,
-  CASE WHEN n > 0 AND m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness
+  CASE WHEN n > 0 AND varies AND m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness
 FROM c"""
 
 

@@ -115,7 +115,8 @@ def test_export_round_trip(spark, sf_small, clean_pd, tmp_path):
         clean_pd.astype({"line_no": str}), on=["source_file", "line_no"], suffixes=("_t", "")
     )
     for m in SPEC.measures:
-        parsed = pd.to_numeric(merged[f"{m}_t"].replace("", np.nan))
+        # float() rounds correctly; pandas' fast text parser can be off by one ulp.
+        parsed = merged[f"{m}_t"].map(lambda t: float(t) if isinstance(t, str) and t else np.nan)
         assert np.allclose(parsed.fillna(-1e300), merged[m].fillna(-1e300), rtol=0, atol=0)
     first = merged.iloc[0]
     assert first.ts_t == first.ts.strftime("%Y-%m-%d %H:%M:%S")
