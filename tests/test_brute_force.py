@@ -127,3 +127,20 @@ def test_compare_models_quality(spark, sf_small):
     assert set(rows) == {"linear_regression", "random_forest"}
     assert rows["random_forest"].r2 > 0
     assert rows["linear_regression"].n_test == rows["random_forest"].n_test
+
+
+def test_calibration_drift_by_age(spark, sf_small, data_root):
+    got = models.calibration_drift_by_age(spark, sf_small).toPandas()
+    pred = models.predict_co(spark, sf_small).toPandas().dropna(subset=["residual"])
+    dev = pd.read_parquet(f"{sf_small}/devices.parquet")[["serial", "installed_at", "removed_at"]]
+    m = pred.merge(dev, left_on="device", right_on="serial")
+    inst = pd.to_datetime(m.installed_at).dt.tz_localize(None)
+    rem = pd.to_datetime(m.removed_at).dt.tz_localize(None)
+    m = m[(inst <= m.ts) & (rem.isna() | (m.ts < rem))].copy()
+    days = (m.ts.dt.normalize() - pd.to_datetime(m.installed_at).dt.tz_localize(None).dt.normalize()).dt.days
+    m["age_week"] = days // 7
+    want = m.groupby(["device", "age_week"]).residual.agg(["count", "mean"]).reset_index()
+    assert len(got) == len(want)
+    merged = want.merge(got, on=["device", "age_week"])
+    assert (merged["count"] == merged["n"]).all()
+    assert np.allclose(merged["mean"], merged["mean_residual"])
