@@ -126,11 +126,6 @@ def skewness(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-# Relative size below which a pair's sum of squares counts as zero: a
-# measure constant over the pair's lines leaves only rounding noise there.
-CONSTANT_TOLERANCE = 1e-10
-
-
 def correlation_pairs(
     df: DataFrame,
     pairs: Sequence[tuple[str, str]],
@@ -140,44 +135,29 @@ def correlation_pairs(
     """``(group..., measure_a, measure_b, n_pairs, r)`` for the given pairs.
 
     Each pair uses the lines where both measures are present. The lines are
-    reduced in one pass to plain sums per group and null pattern (which
-    measures are present): the count, the sum of each measure and of each
-    product, after centring every measure on its group mean so that the
-    sums stay well conditioned. A pair then combines the few patterns that
-    hold both of its measures; r is NULL for fewer than two lines or a
-    measure constant over them. ``(a, a)`` is 1 wherever defined.
-    ``mirror=True`` also emits ``(b, a)`` for every pair with ``a != b``.
+    reduced in one pass to means, extremes and co-moments per group and null
+    pattern (which measures are present). A pair then merges the few patterns
+    that hold both of its measures, with the deviations of their means from
+    the common one, so close values keep their precision. r is NULL for fewer
+    than two lines or a measure constant over them. ``(a, a)`` is 1 wherever
+    defined. ``mirror=True`` also emits ``(b, a)`` for every pair with ``a != b``.
     """
     g = list(group)
     cols = sorted({c for p in pairs for c in p}, key=[c for p in pairs for c in p].index)
     idx = {c: i for i, c in enumerate(cols)}
-    means = df.groupBy(*g).agg(*[F.avg(c).alias(f"_mu_{i}") for i, c in enumerate(cols)])
-    if g:
-        centred = df.join(means, g, "left").select(
-            *g,
-            *[(F.col(c) - F.col(f"_mu_{i}")).alias(f"_x{i}") for i, c in enumerate(cols)],
-        )
-    else:
-        # One pooled group: its means are one row, read as a scalar subquery.
-        mu = means.select(F.struct(*means.columns)).scalar()
-        centred = df.select(
-            *[(F.col(c) - mu[f"_mu_{i}"]).alias(f"_x{i}") for i, c in enumerate(cols)]
-        )
     mask = sum(
-        (F.when(F.col(f"_x{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(len(cols))),
+        (F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
         F.lit(0),
     )
-    zero = {i: F.coalesce(F.col(f"_x{i}"), F.lit(0.0)) for i in range(len(cols))}
     needed = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(i, i) for i in range(len(cols))})
-    sums = centred.groupBy(*g, mask.alias("_mask")).agg(
+    moments = df.groupBy(*g, mask.alias("_mask")).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(zero[i]).alias(f"_s{i}") for i in range(len(cols))],
-        *[F.sum(zero[i] * zero[j]).alias(f"_q{i}_{j}") for i, j in needed],
+        *[f(c).alias(f"_{f.__name__}{i}") for i, c in enumerate(cols) for f in (F.avg, F.min, F.max)],
+        *[F.covar_pop(cols[i], cols[j]).alias(f"_c{i}_{j}") for i, j in needed],
     )
 
-    def q(i: int, j: int) -> Column:
-        a, b = min(i, j), max(i, j)
-        return F.col(f"_q{a}_{b}")
+    def c(i: int, j: int) -> Column:
+        return F.col(f"_c{min(i, j)}_{max(i, j)}")
 
     out_pairs = list(pairs)
     if mirror:
@@ -185,36 +165,32 @@ def correlation_pairs(
     per_pair = []
     for a, b in out_pairs:
         i, j = idx[a], idx[b]
-        both = (F.col("_mask").bitwiseAND(F.lit((1 << i) | (1 << j)))) == F.lit((1 << i) | (1 << j))
-        per_pair.append(
-            F.when(
-                both,
-                F.struct(
-                    F.lit(a).alias("measure_a"),
-                    F.lit(b).alias("measure_b"),
-                    F.col("_n").alias("n"),
-                    F.col(f"_s{i}").alias("sa"),
-                    F.col(f"_s{j}").alias("sb"),
-                    q(i, j).alias("sab"),
-                    q(i, i).alias("saa"),
-                    q(j, j).alias("sbb"),
-                ),
-            )
-        )
-    exploded = sums.select(*g, F.explode(F.array(*per_pair)).alias("_p")).where(
+        both = F.lit((1 << i) | (1 << j))
+        parts = {
+            "measure_a": F.lit(a), "measure_b": F.lit(b), "n": F.col("_n"),
+            "ma": F.col(f"_avg{i}"), "mb": F.col(f"_avg{j}"),
+            "cab": c(i, j), "caa": c(i, i), "cbb": c(j, j),
+            "la": F.col(f"_min{i}"), "ha": F.col(f"_max{i}"),
+            "lb": F.col(f"_min{j}"), "hb": F.col(f"_max{j}"),
+        }
+        row = F.struct(*[v.alias(k) for k, v in parts.items()])
+        per_pair.append(F.when(F.col("_mask").bitwiseAND(both) == both, row))
+    exploded = moments.select(*g, F.explode(F.array(*per_pair)).alias("_p")).where(
         F.col("_p").isNotNull()
     ).select(*g, "_p.*")
-    totals = exploded.groupBy(*g, "measure_a", "measure_b").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")]
+    n = F.col("n")
+    patterns = Window.partitionBy(*g, "measure_a", "measure_b")
+    da, db = (F.col(m) - F.sum(n * F.col(m)).over(patterns) / F.sum(n).over(patterns) for m in ("ma", "mb"))
+    totals = exploded.withColumns({"da": da, "db": db}).groupBy(*g, "measure_a", "measure_b").agg(
+        F.sum("n").alias("n"),
+        F.sum(n * (F.col("cab") + F.col("da") * F.col("db"))).alias("sxy"),
+        F.sum(n * (F.col("caa") + F.col("da") * F.col("da"))).alias("sxx"),
+        F.sum(n * (F.col("cbb") + F.col("db") * F.col("db"))).alias("syy"),
+        ((F.min("la") < F.max("ha")) & (F.min("lb") < F.max("hb"))).alias("vary"),
     )
-    n = F.col("n").cast("double")
-    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
-    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
-    varies_a = sxx > F.lit(CONSTANT_TOLERANCE) * F.col("saa")
-    varies_b = syy > F.lit(CONSTANT_TOLERANCE) * F.col("sbb")
-    r = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
-    defined = (F.col("n") >= 2) & varies_a & varies_b
+    r = F.col("sxy") / (F.sqrt("sxx") * F.sqrt("syy"))
+    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    defined = (F.col("n") >= 2) & F.col("vary")
     diagonal = F.col("measure_a") == F.col("measure_b")
     scored = totals.select(
         *g,

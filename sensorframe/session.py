@@ -38,9 +38,9 @@ def build_session(
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    # SQL settings also apply to a session that already existed.
+    # Settings that can change at run time also apply to a session that already existed.
     for k, v in conf.items():
-        if k.startswith("spark.sql."):
+        if spark.conf.isModifiable(k):
             spark.conf.set(k, v)
     return spark
 

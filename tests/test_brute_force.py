@@ -137,8 +137,8 @@ def test_calibration_drift_by_age(spark, sf_small, data_root):
     inst = pd.to_datetime(m.installed_at).dt.tz_localize(None)
     rem = pd.to_datetime(m.removed_at).dt.tz_localize(None)
     m = m[(inst <= m.ts) & (rem.isna() | (m.ts < rem))].copy()
-    days = (m.ts.dt.normalize() - pd.to_datetime(m.installed_at).dt.tz_localize(None).dt.normalize()).dt.days
-    m["age_week"] = days // 7
+    age = m.ts - pd.to_datetime(m.installed_at).dt.tz_localize(None)
+    m["age_week"] = age // pd.Timedelta(weeks=1)
     want = m.groupby(["device", "age_week"]).residual.agg(["count", "mean"]).reset_index()
     assert len(got) == len(want)
     merged = want.merge(got, on=["device", "age_week"])
