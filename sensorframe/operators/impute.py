@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorframe.operators.quantiles import aggregate_with_quantiles, join_groups
 from sensorframe.spec import DEFAULT_SPEC, SeriesSpec
 
 
@@ -164,15 +165,14 @@ def fill_median(
 ) -> DataFrame:
     """Fill NULLs of ``cols`` with the series' exact median of that column.
 
-    The medians come from one grouped aggregate whose buffers are combined
-    map-side (a map of distinct value to count per series), then join back
-    on the series key; the median table has one row per series.
+    The medians, one row per series, are joined back on the series key.
     Adds ``_median_<col>`` columns next to the inputs, so callers can tell
     filled values apart.
     """
     key = spec.key
-    medians = df.groupBy(key).agg(
-        *[F.median(c).alias(f"_median_{c}") for c in cols]
-    ).withColumnRenamed(key, "_mk")
-    joined = df.join(medians, df[key].eqNullSafe(medians["_mk"]), "left").drop("_mk")
-    return joined
+    long = df.select(key, *cols).unpivot([key], list(cols), "measure", "value")
+    found = aggregate_with_quantiles(long, [key, "measure"], [0.5], [])
+    medians = found.groupBy(key).agg(
+        *[F.max(F.when(F.col("measure") == c, F.col("quantiles")[0])).alias(f"_median_{c}") for c in cols]
+    )
+    return join_groups(df, medians, [key], "left")

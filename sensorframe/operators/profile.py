@@ -24,6 +24,7 @@ from sensorframe.functions.scalar import (
     weekday_name,
 )
 from sensorframe.operators.impute import nearest_observations
+from sensorframe.operators.quantiles import aggregate_with_quantiles
 from sensorframe.operators.timeseries import DateLike, filter_date_range, to_long
 from sensorframe.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -76,37 +77,45 @@ def dataset_extent(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFra
     )
 
 
+def _with_quantiles(
+    values: DataFrame,
+    group: Sequence[str],
+    shares: Sequence[float],
+    figures: Sequence[Column],
+    approximate: bool,
+) -> DataFrame:
+    if approximate:
+        sketched = F.percentile_approx("value", list(shares), APPROX_ACCURACY)
+        return values.groupBy(*group).agg(*figures, sketched.alias("quantiles"))
+    return aggregate_with_quantiles(values, group, shares, figures)
+
+
 def describe_long(
     long: DataFrame, group: Sequence[str], approximate: bool = False
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of ``value`` per group.
 
-    Exact quartiles interpolate at position ``(n - 1) p``; their buffers hold
-    one count per distinct value of a group. ``approximate=True`` uses
-    mergeable quantile sketches instead, whose size does not grow with the
-    group and whose results are values of the group.
+    Exact quartiles interpolate at position ``(n - 1) p``.
+    ``approximate=True`` takes them from mergeable sketches in one pass, so
+    they are values of the group.
     """
     v = F.col("value")
-    if approximate:
-        q = F.percentile_approx(v, list(QUARTILES), APPROX_ACCURACY)
-    else:
-        q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-    return long.groupBy(*group).agg(
+    figures = [
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("_q"),
         F.max(v).alias("max"),
-    ).select(
+    ]
+    return _with_quantiles(long, group, QUARTILES, figures, approximate).select(
         *group,
         "count",
         "mean",
         "std",
         "min",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
+        F.col("quantiles")[0].alias("p25"),
+        F.col("quantiles")[1].alias("p50"),
+        F.col("quantiles")[2].alias("p75"),
         "max",
     )
 
@@ -270,17 +279,14 @@ def kpis_long(
 ) -> DataFrame:
     """mean, median, sample std, max and count of ``value`` per group."""
     v = F.col("value")
-    median = (
-        F.percentile_approx(v, F.lit(0.5), APPROX_ACCURACY)
-        if approximate
-        else F.median(v)
-    )
-    return values.groupBy(*group).agg(
+    figures = [
         F.avg(v).alias("mean"),
-        median.alias("median"),
         F.stddev_samp(v).alias("std"),
         F.max(v).alias("max"),
         F.count(v).alias("count"),
+    ]
+    return _with_quantiles(values, group, [0.5], figures, approximate).select(
+        *group, "mean", F.col("quantiles")[0].alias("median"), "std", "max", "count"
     )
 
 

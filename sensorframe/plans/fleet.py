@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators import cleaning, distribution, impute, profile, timeseries
 from sensorframe.operators.timeseries import DateLike
-from sensorframe.session import checkpoint_root, new_state_dir
+from sensorframe.session import new_state_dir, stored
 from sensorframe.sources import sinks
 from sensorframe.sources.tables import read_table
 from sensorframe.spec import DEFAULT_SPEC
@@ -38,12 +38,8 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean table computed once and written to the shared checkpoint
-    folder, for queries that read it several times; later steps read the
-    written files, so a lost executor costs no recomputation of the
-    cleaning."""
-    checkpoint_root(spark)
-    return clean(spark, base_dir).checkpoint(eager=True)
+    """The clean table, written once for queries that read it several times."""
+    return stored(clean(spark, base_dir), "clean")
 
 
 # --- cleaning -------------------------------------------------------------

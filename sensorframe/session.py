@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every sensorframe job relies on: wall-clock timestamps are read
 # and written without a zone, adaptive execution re-plans joins and
@@ -71,3 +71,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_state_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under :func:`checkpoint_root` for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under :func:`checkpoint_root` and read back.
+
+    What reads it several times neither repeats the work nor depends on
+    executors that may be lost, and reads only the columns it needs.
+    """
+    path = new_state_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
