@@ -151,3 +151,31 @@ def test_credentials_by_pattern_and_format(spark):
     clean = credentials.redact(frame(spark, texts), finder).orderBy("doc_id").collect()
     assert [r["text"] for r in clean][:4] == [texts[0], "é [secret]", "[secret]", "plain words"]
     assert credentials.SecretFinder([]).spans("token=abcdefghijkl") == [(0, "assign", 18)]
+
+
+def test_license_names_need_their_telling_words():
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = licenses.BSD_2.replace("[", "").replace("]", "")
+    named = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        free.format("General", "2"): ["GPL-2.0"],
+        free.format("General", "3"): ["GPL-3.0"],
+        free.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        free.format("Affero General", "3"): ["AGPL-3.0"],
+        "Licensed under the Mozilla Public License, version 2.0.": ["MPL-2.0"],
+        "Released under the ISC License.": ["ISC"],
+        "Licensed under CC0.": ["CC0-1.0"],
+        bsd + 'distribution. THIS SOFTWARE IS PROVIDED "AS IS"': ["BSD-2-Clause"],
+        bsd + "distribution. 3. " + licenses.NO_NAMES: ["BSD-3-Clause"],
+        bsd.split(":")[0]: ["BSD"],
+        'Licensed under the Educational Community License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.': [],
+    }
+    templates = licenses.Templates()
+    for around in ("", " some other words stand here "):
+        for text, names in named.items():
+            assert [found[0] for found in templates.find(around + text + around)] == names, text
+    for name, text in licenses.TEMPLATES:
+        assert [found[0] for found in templates.find(text)] == [name], text
