@@ -25,7 +25,6 @@ from sensorframe.llm.tables import read, written
 
 WORD = re.compile(r"\w+")
 PREFIXES = range(4, 9)
-MOST_TERMS = 2000
 SHORTEST_FUZZY = 5
 WINDOW = 6
 QUOTES = "\"'“”„«»‘’"
@@ -180,13 +179,25 @@ def gain(toxic: int, clean: int, base: float) -> float:
     return toxic * math.log(p / base) + more if p > base else 0.0
 
 
+def gain_of(base: float) -> F.Column:
+    """:func:`gain` of the columns ``toxic`` and ``clean``."""
+    p = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    more = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - p) / (1 - base))).otherwise(0.0)
+    return F.when(p > base, F.col("toxic") * F.log(p / base) + more).otherwise(0.0)
+
+
+def least_gain(words: int) -> float:
+    """What a term must gain to be no matter of chance among so many ``words``."""
+    return math.log(max(words, 2)) + 2
+
+
 def choose_terms(counts: pd.DataFrame, base: float, words: int) -> list[str]:
     """Terms too toxic for chance, given that ``words`` were looked at, most telling first.
 
     ``counts`` has ``term, toxic, clean``; beginnings of words end in ``*``.
     Of terms that cover each other only the most telling stays.
     """
-    least = math.log(max(words, 2)) + 2
+    least = least_gain(words)
     told = {
         term: told
         for term, toxic, clean in counts.itertuples(index=False)
@@ -203,16 +214,22 @@ def choose_terms(counts: pd.DataFrame, base: float, words: int) -> list[str]:
     return list(chosen)
 
 
-def learn_lexicon(labelled: DataFrame, most_terms: int = MOST_TERMS) -> Lexicon:
+def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """A lexicon from rows of ``text`` and ``toxic`` (0 or 1, null left out).
 
-    Word counts cover every labelled row and stay in Spark; only candidate
-    terms, at most ``20 * most_terms``, reach the driver. Without both kinds
-    of label the lexicon is empty and every text scores the base rate.
+    Equal texts with equal labels count once: copies tell nothing new. Word
+    counts stay in Spark; only terms too toxic for chance reach the driver,
+    all of them. Without both kinds of label the lexicon is empty and every
+    text scores the base rate.
     """
-    rows = labelled.where("toxic in (0, 1)").select(
-        F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}_]+")).alias("words"),
-        F.col("toxic").cast("long").alias("toxic"),
+    examples = labelled.where("toxic in (0, 1)").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("long").alias("toxic")
+    )
+    rows = written(
+        examples.distinct().select(
+            F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")).alias("words"), "toxic"
+        ),
+        "examples",
     )
     words = written(
         rows.select(F.explode("words").alias("word"), "toxic")
@@ -221,10 +238,10 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = MOST_TERMS) -> Lexicon:
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")),
         "words",
     )
-    toxic, total = labelled.where("toxic in (0, 1)").agg(F.sum("toxic"), F.count("toxic")).first()
+    toxic, total = rows.agg(F.sum("toxic"), F.count("toxic")).first()
     if not toxic or toxic == total:
         return Lexicon({}, {}, (toxic or 0) / total if total else 0.0)
-    base = toxic / total
+    base, n_words = toxic / total, words.count()
     forms = F.array(
         F.col("word"),
         *[F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in PREFIXES],
@@ -235,11 +252,11 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = MOST_TERMS) -> Lexicon:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where("toxic >= 3 and toxic > clean")
-        .orderBy(F.desc(F.col("toxic") - F.col("clean")), "term")
-        .limit(20 * most_terms)
+        # The exact test follows; rounding must not anticipate it.
+        .where(gain_of(base) > least_gain(n_words) - 1e-6)
         .toPandas()
     )
-    ranks = {t: i for i, t in enumerate(choose_terms(terms, base, words.count()))}
+    ranks = {t: i for i, t in enumerate(choose_terms(terms, base, n_words))}
 
     @F.pandas_udf("term string, forms int")
     def most_telling(batch: pd.Series) -> pd.DataFrame:
@@ -263,7 +280,7 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = MOST_TERMS) -> Lexicon:
     exact = {}
     for term, part in sorted(own.groupby("term"), key=lambda x: ranks[x[0]]):
         toxic_docs, clean_docs = int(part["toxic"].sum()), int(part["clean"].sum())
-        if gain(toxic_docs, clean_docs, base) > 2 and len(exact) < most_terms:
+        if gain(toxic_docs, clean_docs, base) > 2:
             weights, whole = [], weight_of(toxic_docs, clean_docs, base)
             for forms in range(1, MOST_FORMS + 1):
                 at = part[part["forms"] == forms]

@@ -107,6 +107,20 @@ def test_toxicity_learns_terms_and_their_misspellings(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_toxicity_terms_outlast_long_and_copied_texts(spark):
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Made-up texts; "grobian" stands for an insult.
+    long_text = " ".join("".join(rng.choices(letters, k=9)) for _ in range(12_000))
+    rows = [(f"plain words number{i} {'grobian' if i < 7 else 'here'}", int(i < 7)) for i in range(400)]
+    similar = [(f"{long_text} {i}", 1) for i in range(10)]
+    found = toxicity.learn_lexicon(spark.createDataFrame(rows + similar, "text string, toxic int"))
+    assert "grobian" in found.exact
+    copies = [("one text of its own kind", 1)] * 50
+    found = toxicity.learn_lexicon(spark.createDataFrame(rows + copies, "text string, toxic int"))
+    assert list(found.exact) == ["grobian"]
+
+
 def test_toxicity_without_labels(spark):
     found = toxicity.learn_lexicon(spark.createDataFrame([], "text string, toxic int"))
     assert found.score("anything") == 0.0
