@@ -24,18 +24,44 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("predicted = 0").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``number`` for each pair of id and text, as ids can be null or repeated."""
+    return docs.withColumn("number", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The smallest ``doc_id`` of each group that shares 80 % of its five-word shingles."""
-    groups = jaccard.near_duplicates(docs, words=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group that shares 80 % of its five-word shingles.
+
+    The smallest ``doc_id`` stays; a document without one stays if no other of
+    its group has one. Rows that repeat both id and text count as copies.
+    """
+    known = numbered(docs)
+    groups = jaccard.near_duplicates(known.select(F.col("number").alias("doc_id"), "text"), words=5, percent=80)
+    rows = known.groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    smallest = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "number", "copies"))
+    first = written(
+        groups.select(F.col("doc_id").alias("number"), "component_id")
+        .distinct()
+        .join(rows, "number")
+        .groupBy("component_id")
+        .agg(smallest.alias("first"))
+        .select("first.number", "first.copies"),
+        "first",
+    )
+    repeated = written(first.where("copies > 1"), "repeated")
+    once = known.join(first.where("copies = 1"), "number", "left_semi")
+    again = known.join(repeated, "number", "left_semi").dropDuplicates(["number"])
+    return once.union(again).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read(spark, sf_dir, "benchmark"))
-    leaking = written(leaks.select("doc_id").distinct(), "leaks")
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    known = numbered(docs)
+    leaks = decontamination.find_leaks(
+        known.select(F.col("number").alias("doc_id"), "text"), read(spark, sf_dir, "benchmark")
+    )
+    leaking = written(leaks.select(F.col("doc_id").alias("number")).distinct(), "leaks")
+    return known.join(leaking, "number", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
