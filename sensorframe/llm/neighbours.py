@@ -177,12 +177,14 @@ def build_index(vectors: DataFrame, neighbours: int, shard_vectors: int = SHARD_
 def nearest_neighbours(
     index: DataFrame, queries: DataFrame, neighbours: int, width: int = SEARCH_WIDTH
 ) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the nearest found for each query row.
+    """``query_id, rank, vec_id, score``: the nearest found for each distinct query.
 
+    Repeated query rows are answered once.
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller ``vec_id``. A query never finds its own id. Only vectors of the
     query's length are candidates.
     """
+    queries = queries.distinct()
     blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     # Each block of queries meets each shard in a task of its own.

@@ -32,6 +32,14 @@ def test_neighbours_recall_and_exact_scores(spark):
     assert neighbours.nearest_neighbours(none, usable.limit(0), 10).collect() == []
 
 
+def test_repeated_queries_keep_all_neighbours(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    table = spark.createDataFrame(rows + [rows[0]] * 9, "vec_id long, embedding array<double>")
+    usable = neighbours.usable_vectors(table, "vec_id", "embedding")
+    got = neighbours.nearest_neighbours(neighbours.build_index(usable, 10), usable.where("vec_id = 0"), 10)
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == list(range(1, 11))
+
+
 def test_url_parts_rules_and_models(spark):
     rows = [
         (1, "HTTPS://WWW.Example.ORG/en/1?x#y"),
