@@ -152,5 +152,7 @@ def test_any_ids_decode_as_in_the_library(model):
     library, texts = sentencepiece.SentencePieceProcessor(model_file=model), pieces.PieceTexts(model)
     rng = random.Random(7)
     for _ in range(3000):
-        ids = [rng.randrange(*rng.choice([(0, 3), (3, 259), (259, 32_000), (28_700, 28_710)])) for _ in range(rng.randrange(12))]
+        kinds = [(0, 1), (3, 259), (259, 32_000), (28_700, 28_710)]
+        ids = [rng.randrange(*rng.choice(kinds)) for _ in range(rng.randrange(12))]
+        ids = [1] * rng.randrange(2) + ids + [2] * rng.randrange(2)
         assert texts.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids), ids
