@@ -31,6 +31,8 @@ QUOTES = "\"'“”„«»‘’"
 QUOTED = 0.4
 MOST_FORMS = 3
 HARMLESS_KEPT = 500_000
+# Labelled documents to learn from, at most; their texts are the only ones that move.
+MOST_EXAMPLES = 20_000
 # Words that attribute what stands near them to somebody else.
 ATTRIBUTION = frozenset(
     "said says wrote writes quote quoted quotes called calls word words term slur insult".split()
@@ -226,14 +228,19 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("long").alias("toxic")
     )
     rows = written(
-        examples.distinct().select(
-            F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")).alias("words"), "toxic"
+        examples.select(
+            F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")).alias("words"),
+            "toxic",
+            F.xxhash64("text").alias("digest"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         "examples",
     )
+    first = rows.groupBy("digest", "toxic").agg(F.min("row").alias("row")).select("row")
+    rows = written(rows.join(first, "row", "left_semi").select("words", "toxic"), "distinct-examples")
     words = written(
         rows.select(F.explode("words").alias("word"), "toxic")
-        .where("length(word) between 3 and 40")
+        .where("word != ''")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")),
         "words",
@@ -331,9 +338,16 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` of the labelled documents that are not held out."""
-    wanted = labels.where(~held_out()).select("doc_id", "toxic")
+def training_rows(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> DataFrame:
+    """``text, toxic`` of labelled documents that are not held out.
+
+    Of more than ``most`` labels about that many are used, chosen by a hash of
+    ``doc_id``, so their ids fit a broadcast and no other text is moved.
+    """
+    usable = labels.where(~held_out()).where("toxic in (0, 1)").select("doc_id", "toxic")
+    share = min(1.0, most / max(1, usable.count()))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    wanted = F.broadcast(usable.where(chosen))
     return docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "toxic")
 
 
