@@ -1,5 +1,6 @@
 import os
 import random
+import uuid
 import zlib
 
 import numpy as np
@@ -167,6 +168,23 @@ def test_credentials_by_pattern_and_format(spark):
     assert credentials.SecretFinder([]).spans("token=abcdefghijkl") == [(0, "assign", 18)]
 
 
+def test_credentials_of_no_known_pattern_are_found(spark):
+    rng = random.Random(12)
+    words = "where there is some text the words of it follow each other in usual ways and so do numbers 12 2024".split()
+    prose = [" ".join(rng.choices(words, k=200)) for _ in range(50)]
+    ordinary = credentials.ordinary_text(frame(spark, [*prose, None, ""]))
+    finder = credentials.SecretFinder([], ordinary)
+    # All keys are invented for the test.
+    mixed, upper = credentials.LETTERS_DIGITS, credentials.CAPITALS + "234567"
+    for alphabet, length in ((mixed, 16), (mixed, 24), (mixed + "+/", 40), (upper, 32)):
+        keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(200)]
+        found = [finder.spans(f"so {k}.") == [(3, "format", 3 + length)] for k in keys]
+        assert sum(found) > 180, (alphabet, length)
+    uuids = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(200)]
+    harmless = ["whereTheWordsFollow", "/some/text/of/2024/follow_12", "2024-12-31T235959", "other.words.in.text", "-" * 80]
+    assert [finder.spans(f"so {token} there") for token in uuids + harmless] == [[]] * 205
+
+
 def test_license_names_need_their_telling_words():
     free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     bsd = licenses.BSD_2.replace("[", "").replace("]", "")
