@@ -66,7 +66,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, credentials in their texts replaced by a mark."""
-    finder = credentials.SecretFinder(credentials.labelled_credentials(docs))
+    examples, ordinary = credentials.labelled_credentials(docs), credentials.ordinary_text(docs)
+    finder = credentials.SecretFinder(examples, ordinary)
     clean = credentials.redact(docs, finder)
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
