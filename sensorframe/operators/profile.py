@@ -29,8 +29,10 @@ from sensorframe.operators.timeseries import DateLike, filter_date_range, to_lon
 from sensorframe.spec import DEFAULT_SPEC, SeriesSpec
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Relative rank accuracy of the approximate quantile sketches (1 / accuracy).
-APPROX_ACCURACY = 10000
+# Size of the quantile sketches, which keep ranks to about 0.2 % and hold up to
+# that many values as they are, and the even ranks at which they are read.
+SKETCH_SIZE = 2000
+RANKS = 1000
 
 
 def _long(df: DataFrame, spec: SeriesSpec, extra: Sequence[Column] = ()) -> DataFrame:
@@ -85,19 +87,46 @@ def _with_quantiles(
     approximate: bool,
 ) -> DataFrame:
     if approximate:
-        sketched = F.percentile_approx("value", list(shares), APPROX_ACCURACY)
-        return values.groupBy(*group).agg(*figures, sketched.alias("quantiles"))
+        return aggregate_with_sketches(values, group, shares, figures)
     return aggregate_with_quantiles(values, group, shares, figures)
 
 
+def aggregate_with_sketches(
+    values: DataFrame, group: Sequence[str], shares: Sequence[float], figures: Sequence[Column]
+) -> DataFrame:
+    """``figures`` per group and approximate ``quantiles`` of ``value`` in one pass.
+
+    Like exact ones they are interpolated between the neighbouring values at
+    position ``(n - 1) * share``, so groups of a few values come out exactly.
+    """
+    sketch = F.kll_sketch_agg_double(F.col("value").cast("double"), F.lit(SKETCH_SIZE))
+    sketched = values.groupBy(*group).agg(*figures, F.count("value").alias("_n"), sketch.alias("_sketch"))
+    ranks = F.array(*[F.lit((i + 0.5) / RANKS) for i in range(RANKS)])
+    read = F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_sketch", ranks))
+
+    def at(place: Column) -> Column:
+        return F.element_at("_values", F.floor((place + 0.5) / F.col("_n") * RANKS).cast("int") + 1)
+
+    quantiles = []
+    for share in shares:
+        place = (F.col("_n") - 1) * F.lit(float(share))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        quantiles.append(F.when(F.col("_n") > 0, low + (place - F.floor(place)) * (high - low)))
+    return (
+        sketched.withColumn("_values", read)
+        .withColumn("quantiles", F.array(*quantiles))
+        .drop("_n", "_sketch", "_values")
+    )
+
+
 def describe_long(
     long: DataFrame, group: Sequence[str], approximate: bool = False
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of ``value`` per group.
 
     Exact quartiles interpolate at position ``(n - 1) p``.
-    ``approximate=True`` takes them from mergeable sketches in one pass, so
-    they are values of the group.
+    ``approximate=True`` takes them from mergeable sketches in one pass, within
+    1 % of the wanted rank.
     """
     v = F.col("value")
     figures = [

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sensorframe.operators import profile
 from sensorframe.plans import fleet, models
 from sensorframe.spec import DEFAULT_SPEC as SPEC
 
@@ -24,19 +25,50 @@ def exact_quantile(values, p):
     return v[lo] + (v[hi] - v[lo]) * (pos - lo)
 
 
+def assert_near_rank(values, found):
+    """Each quantile lies within 1 % of its rank, whatever the size of the group."""
+    for p, q in found.items():
+        assert exact_quantile(values, p - 0.01) - 1e-12 <= q <= exact_quantile(values, p + 0.01) + 1e-12
+
+
 def test_approx_describe_within_band(spark, sf_small, clean_pd):
     got = fleet.approx_describe(spark, sf_small).toPandas()
-    checked = 0
+    assert len(got) == 13 * clean_pd.device.nunique()
     for r in got.itertuples():
         vals = clean_pd.loc[clean_pd.device == r.device, r.measure].dropna().to_numpy()
         assert r.count == len(vals)
-        if len(vals) < 101:
-            continue
-        for p, q in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
-            assert exact_quantile(vals, p - 0.01) <= q <= exact_quantile(vals, p + 0.01)
-            assert q in set(vals)
-        checked += 1
-    assert checked > 0
+        if len(vals):
+            assert_near_rank(vals, {0.25: r.p25, 0.5: r.p50, 0.75: r.p75})
+        else:
+            assert pd.isna(r.p50)
+
+
+def test_approx_kpis_and_box_stats_within_band(spark, sf_small, clean_pd):
+    values = clean_pd.dropna(subset="co_gt")
+    for r in fleet.approx_kpis(spark, sf_small).toPandas().itertuples():
+        assert_near_rank(values.loc[values.device == r.device, "co_gt"], {0.5: r.median})
+    boxes = fleet.approx_monthly_box_stats(spark, sf_small).toPandas()
+    by_month = dict(list(values.groupby(["device", "month"])["co_gt"]))
+    assert len(boxes) == len(by_month)
+    for r in boxes.itertuples():
+        vals, reach = by_month[r.device, r.month], 1.5 * (r.q3 - r.q1)
+        assert_near_rank(vals, {0.25: r.q1, 0.5: r.median, 0.75: r.q3})
+        assert r.whisker_low == min(r.q1, vals[vals >= r.q1 - reach].min())
+        assert r.whisker_high == max(r.q3, vals[vals <= r.q3 + reach].max())
+        assert r.outliers == ((vals < r.q1 - reach) | (vals > r.q3 + reach)).sum()
+
+
+def test_sketched_quantiles_of_groups_of_all_sizes(spark):
+    rng = np.random.default_rng(1)
+    groups = {n: np.round(rng.lognormal(size=n), 2) for n in (1, 2, 3, 4, 7, 50, 499, 1999, 2500, 30_000)}
+    groups[3], groups[2] = np.array([1.0, 2.0, 3.0]), np.array([1.0, 2.0])
+    rows = pd.DataFrame({"g": np.repeat(list(groups), list(groups)), "value": np.concatenate(list(groups.values()))})
+    table = spark.createDataFrame(rows).union(spark.createDataFrame([(0, None)], "g long, value double"))
+    got = {r["g"]: r for r in profile.describe_long(table, ["g"], approximate=True).collect()}
+    assert (got[0]["count"], got[0]["p50"]) == (0, None)
+    assert got[3]["p25"] == 1.5 and got[2]["p50"] == 1.5
+    for n, values in groups.items():
+        assert_near_rank(values, {0.25: got[n]["p25"], 0.5: got[n]["p50"], 0.75: got[n]["p75"]})
 
 
 def test_split_scale_and_linear_fit(spark, sf_small, clean_pd):
