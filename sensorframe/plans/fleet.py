@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators import cleaning, distribution, impute, profile, timeseries
 from sensorframe.operators.timeseries import DateLike
+from sensorframe.plans import jobs
 from sensorframe.session import new_state_dir, stored
 from sensorframe.sources import sinks
 from sensorframe.sources.tables import read_table
@@ -50,9 +51,17 @@ def parse_raw_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.parse_raw_readings(raw(spark, base_dir))
 
 
-def validate_raw_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected raw lines with the first reason that applies."""
-    return cleaning.validate_raw_readings(raw(spark, base_dir))
+def cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, str]:
+    """Paths of the tables that one run of the cleaning job writes, by default
+    to a new folder on the shared storage."""
+    return jobs.run_cleaning_job(spark, base_dir, out_dir or new_state_dir(spark, "cleaning"))
+
+
+def validate_raw_readings(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The quarantine table: rejected raw lines with the first reason that applies."""
+    path = out_path or new_state_dir(spark, "quarantine")
+    cleaning.validate_raw_readings(raw(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def masked_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,9 +69,11 @@ def masked_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return masked(spark, base_dir)
 
 
-def clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Masked lines with gaps filled in time per logger and calendar columns."""
-    return clean(spark, base_dir)
+def clean_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean table as the cleaning job writes it, beside the quarantine, the
+    masked table and the missing-value report: masked lines with gaps filled in
+    time per logger and calendar columns."""
+    return jobs.read_clean_table(spark, cleaning_job(spark, base_dir, out_dir)["clean"])
 
 
 def interpolate_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,13 +162,14 @@ def filter_date_range(
     half_open: bool = False,
 ) -> DataFrame:
     """Clean lines from ``start`` to the midnight after ``end``."""
-    kept = timeseries.filter_date_range(clean(spark, base_dir), start, end, half_open, SPEC)
+    # Filling adds and moves no line.
+    kept = timeseries.filter_date_range(masked(spark, base_dir), start, end, half_open, SPEC)
     return kept.select(SPEC.key, *SPEC.line_key, SPEC.ts)
 
 
 def filter_month(spark: SparkSession, base_dir: str, month: int = 3) -> DataFrame:
     """Clean lines of one calendar month, years pooled."""
-    kept = timeseries.filter_month(clean(spark, base_dir), month, SPEC)
+    kept = timeseries.filter_month(masked(spark, base_dir), month, SPEC)
     return kept.select(SPEC.key, *SPEC.line_key, SPEC.ts)
 
 
@@ -190,7 +202,7 @@ def months_present(
     spark: SparkSession, base_dir: str, start: DateLike = None, end: DateLike = None
 ) -> DataFrame:
     """Calendar months with lines per logger."""
-    return timeseries.months_present(clean(spark, base_dir), start, end, SPEC)
+    return timeseries.months_present(masked(spark, base_dir), start, end, SPEC)
 
 
 def station_daily_means(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,9 +218,10 @@ def station_daily_means(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- profiles --------------------------------------------------------------
 
 
-def missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Percent missing per logger and measure before filling, ranked."""
-    return profile.missing_report(masked(spark, base_dir), SPEC)
+def missing_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Percent missing per logger and measure before filling, ranked, as the
+    cleaning job writes it beside the clean table."""
+    return spark.read.parquet(cleaning_job(spark, base_dir, out_dir)["missing_report"])
 
 
 def missing_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +231,7 @@ def missing_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_extent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line count and time extent per logger."""
-    return profile.dataset_extent(clean(spark, base_dir), SPEC)
+    return profile.dataset_extent(masked(spark, base_dir), SPEC)
 
 
 def describe_measures(spark: SparkSession, base_dir: str) -> DataFrame:

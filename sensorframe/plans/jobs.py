@@ -1,6 +1,6 @@
-"""Batch jobs that write tables: the cleaning job and the analysis summary.
+"""The cleaning job: raw lines to stored tables.
 
-The cleaning job is the one step that reads raw lines. It writes:
+It is the one step that reads raw lines. It writes:
 
 * ``quarantine``: rejected lines with their reason;
 * ``masked``: each accepted line once, typed, codes as NULL;
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators import cleaning, profile
 from sensorframe.operators.cleaning import LINE_META
-from sensorframe.plans import models
-from sensorframe.sources import sinks
 from sensorframe.sources.tables import read_table
 from sensorframe.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -64,15 +62,3 @@ def run_cleaning_job(
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The written clean table without its partition column."""
     return spark.read.parquet(path).drop(PARTITION)
-
-
-def run_summary_job(
-    spark: SparkSession, clean_path: str, out_path: str, trees: int = 200
-) -> DataFrame:
-    """Write the analysis summary of a written clean table as one JSON document."""
-    clean = read_clean_table(spark, clean_path)
-    from sensorframe.operators import calibration
-
-    summary = models.summary_row(clean, calibration.compare_models(clean, DEFAULT_SPEC, trees))
-    sinks.write_summary_json(summary, out_path)
-    return spark.read.json(out_path)
