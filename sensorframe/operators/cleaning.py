@@ -169,9 +169,12 @@ def add_calendar(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-def fill_masked(masked: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Fill the masked table's gaps in time and add calendar columns."""
-    filled = interpolate_time(masked, spec.imputed, spec)
+def fill_masked(
+    masked: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, ends: DataFrame | None = None
+) -> DataFrame:
+    """Fill the masked table's gaps in time and add calendar columns. With the
+    ``ends`` of all days, ``masked`` may hold only the days to be filled."""
+    filled = interpolate_time(masked, spec.imputed, spec, ends=ends)
     return add_calendar(filled.select(*masked.columns), spec)
 
 

@@ -47,11 +47,32 @@ def _observed(c: str, spec: SeriesSpec) -> Column:
     )
 
 
+def bucket_ends(df: DataFrame, cols: Sequence[str], spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """First and last observation of each column per series and bucket ``_b``."""
+    return df.groupBy(spec.key, "_b").agg(
+        *[F.max(_observed(c, spec)).alias(f"_last_{c}") for c in cols],
+        *[F.min(_observed(c, spec)).alias(f"_first_{c}") for c in cols],
+    )
+
+
+def carried_anchors(ends: DataFrame, cols: Sequence[str], spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """``_cp_<c>`` and ``_cn_<c>``: the last observation before each bucket and
+    the first one after it, over one small row per series and bucket."""
+    earlier = Window.partitionBy(spec.key).orderBy("_b")
+    later = Window.partitionBy(spec.key).orderBy(F.col("_b").desc())
+    before, after = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (earlier, later))
+    return ends.withColumns(
+        {f"_cp_{c}": F.last(f"_last_{c}", ignorenulls=True).over(before) for c in cols}
+        | {f"_cn_{c}": F.last(f"_first_{c}", ignorenulls=True).over(after) for c in cols}
+    )
+
+
 def nearest_observations(
     df: DataFrame,
     cols: Sequence[str],
     spec: SeriesSpec = DEFAULT_SPEC,
     bucket: Column | None = None,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_prev_<c>`` and ``_next_<c>`` anchors for every column in ``cols``.
 
@@ -60,6 +81,8 @@ def nearest_observations(
     ``_next_<c>`` the nearest one at or after it; each is a struct
     ``(ts, <line key>, v)`` or NULL when no such line exists. ``bucket``
     (default: the calendar day of ``ts``) only sets how the work is split.
+    ``ends`` of all buckets, from :func:`bucket_ends`, lets ``df`` hold whole
+    buckets of a series instead of all of them.
     """
     key = spec.key
     order = list(spec.order)
@@ -87,27 +110,9 @@ def nearest_observations(
     )
 
     # First and last observation of each bucket, then carried across buckets.
-    ends = base.groupBy(*part).agg(
-        *[F.max(_observed(c, spec)).alias(f"_last_{c}") for c in cols],
-        *[F.min(_observed(c, spec)).alias(f"_first_{c}") for c in cols],
-    )
-    before = Window.partitionBy(key).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    after = Window.partitionBy(key).orderBy(F.col("_b").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = ends.select(
-        F.col(key).alias("_ck"),
-        F.col("_b").alias("_cb"),
-        *[
-            F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_cp_{c}")
-            for c in cols
-        ],
-        *[
-            F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_cn_{c}")
-            for c in cols
-        ],
+    ends = bucket_ends(base, cols, spec) if ends is None else ends
+    carried = carried_anchors(ends, cols, spec).select(
+        F.col(key).alias("_ck"), F.col("_b").alias("_cb"), *[f"_c{side}_{c}" for c in cols for side in "pn"]
     )
 
     joined = windowed.join(
@@ -142,6 +147,7 @@ def interpolate_time(
     cols: Sequence[str],
     spec: SeriesSpec = DEFAULT_SPEC,
     bucket: Column | None = None,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """Fill NULLs of ``cols`` linearly in time within each series.
 
@@ -149,9 +155,10 @@ def interpolate_time(
     the order ``spec.order``, a gap takes ``v0 + (v1 - v0) * (t - t0) /
     (t1 - t0)``, or ``v0`` when ``t1 = t0``. Observed values, row count and
     all other columns are unchanged; a column NULL throughout a series stays
-    NULL. ``bucket`` only sets how the work is split, never the result.
+    NULL. ``bucket`` only sets how the work is split, never the result; ``ends``
+    is that of :func:`nearest_observations`.
     """
-    anchored = nearest_observations(df, cols, spec, bucket)
+    anchored = nearest_observations(df, cols, spec, bucket, ends)
     return anchored.select(
         *[
             interpolated_value(c, spec).alias(c) if c in cols else F.col(c)

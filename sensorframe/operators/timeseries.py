@@ -101,13 +101,28 @@ def _bucket_means(
     """Mean and count per group, calendar bucket and measure, empty buckets kept.
 
     Lines are aggregated per (group, bucket) first, one wide aggregate with
-    map-side partial sums; the grid of buckets from each group's first to
-    last bucket is generated from that small table and left-joined.
+    map-side partial sums; the grid of buckets is added to that small table.
     """
+    return with_empty_buckets(
+        bucket_sums(kept, bucket, bucket_name, measures, group), bucket_name, step_days, measures, group
+    )
+
+
+def bucket_sums(
+    kept: DataFrame, bucket: Column, bucket_name: str, measures: Sequence[str], group: Sequence[str]
+) -> DataFrame:
+    """``_mean_<m>`` and ``_n_<m>`` per group and calendar bucket with lines."""
     aggs = []
     for m in measures:
         aggs += [F.avg(m).alias(f"_mean_{m}"), F.count(m).alias(f"_n_{m}")]
-    per_bucket = kept.groupBy(*group, bucket.alias(bucket_name)).agg(*aggs)
+    return kept.groupBy(*group, bucket.alias(bucket_name)).agg(*aggs)
+
+
+def with_empty_buckets(
+    per_bucket: DataFrame, bucket_name: str, step_days: int, measures: Sequence[str], group: Sequence[str]
+) -> DataFrame:
+    """:func:`bucket_sums` as one row per measure, with a row of count 0 for the
+    empty buckets between each group's first and last."""
     grid = (
         per_bucket.groupBy(*group)
         .agg(F.min(bucket_name).alias("_lo"), F.max(bucket_name).alias("_hi"))

@@ -1,8 +1,10 @@
+import datetime as dt
+
 import pytest
 
-from sensorframe.operators import cleaning, distribution, profile
+from sensorframe.operators import cleaning, distribution, profile, timeseries
 from sensorframe.session import build_session, new_state_dir
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.tables import RAW_SCHEMA, read_table
 from sensorframe.spec import DEFAULT_SPEC as SPEC
 from sensorframe.streaming import streams
 from sensorframe.streaming.incremental import LineStore, ingest_new_lines
@@ -38,6 +40,45 @@ def test_a_stop_before_the_refresh_is_made_good(spark, raw):
     assert store.clean().count() == want.count() > 5
 
 
+def test_refresh_publishes_changed_days_in_one_step(spark, monkeypatch):
+    """Made-up lines of one logger over ten days; one file comes late."""
+    def line(day, hour, co):
+        name = f"AAA-001/one/202101{day:02d}.csv"
+        values = {m: "1,5" for m in SPEC.measures} | {"co_gt": co}
+        return {
+            "station": "AAA-001", "device": "one", "source_file": name, "line_no": 2 + hour,
+            "received_at": dt.datetime(2021, 1, 11), "reading_date": f"{day:02d}/01/2021",
+            "reading_time": f"{hour:02d}.00.00", **values, "unnamed_15": None, "unnamed_16": None,
+        }
+
+    # CO is missing from the 4th to the 7th; the 6th arrives later and ends the gap earlier.
+    first = [line(d, h, "-200" if 4 <= d <= 7 else str(d)) for d in range(1, 11) for h in (0, 12) if d != 6]
+    late = [line(6, h, "20,5") | {"received_at": dt.datetime(2021, 1, 20)} for h in (0, 12)]
+    store = LineStore(spark, new_state_dir(spark, "versions"))
+    ingest_new_lines(store, spark.createDataFrame(first, RAW_SCHEMA), refresh=True)
+    before, means = rows(store.clean()), rows(store.daily())
+    assert before == rows(cleaning.fill_masked(store.masked(), SPEC)) and len(before) == 18
+
+    # Stopped while it writes daily means: both tables stay as they were.
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(timeseries, "bucket_sums", stop)
+        with pytest.raises(RuntimeError):
+            ingest_new_lines(store, spark.createDataFrame(late, RAW_SCHEMA), refresh=True)
+    assert (rows(store.clean()), rows(store.daily())) == (before, means)
+
+    store.refresh()
+    clean = cleaning.fill_masked(store.masked(), SPEC)
+    assert rows(store.clean()) == rows(clean) != before
+    assert rows(store.daily()) == rows(timeseries.daily_means(clean))
+    changed = spark.read.parquet(store.path("changed")).where("version = 1")
+    assert sorted(r["_b"].day for r in changed.collect()) == [4, 5, 6, 7]
+    written = spark.read.parquet(store.path("clean")).where("version = 1")
+    assert written.count() == 8
+
+
 def test_streams_quarantine_repeats_and_close_each_day_once(spark, raw):
     root = new_state_dir(spark, "stream")
     landing = f"{root}/landing"
