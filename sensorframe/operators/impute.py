@@ -32,7 +32,7 @@ from sensorframe.operators.quantiles import aggregate_with_quantiles, join_group
 from sensorframe.spec import DEFAULT_SPEC, SeriesSpec
 
 
-def _observed(c: str, spec: SeriesSpec) -> Column:
+def observation(c: str, spec: SeriesSpec) -> Column:
     """The line as an anchor for column ``c``, NULL where ``c`` is NULL.
 
     Fields follow the line order, so comparing anchors compares lines.
@@ -50,8 +50,8 @@ def _observed(c: str, spec: SeriesSpec) -> Column:
 def bucket_ends(df: DataFrame, cols: Sequence[str], spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """First and last observation of each column per series and bucket ``_b``."""
     return df.groupBy(spec.key, "_b").agg(
-        *[F.max(_observed(c, spec)).alias(f"_last_{c}") for c in cols],
-        *[F.min(_observed(c, spec)).alias(f"_first_{c}") for c in cols],
+        *[F.max(observation(c, spec)).alias(f"_last_{c}") for c in cols],
+        *[F.min(observation(c, spec)).alias(f"_first_{c}") for c in cols],
     )
 
 
@@ -99,12 +99,12 @@ def nearest_observations(
     )
     windowed = base.withColumns(
         {
-            f"_p_{c}": F.last(_observed(c, spec), ignorenulls=True).over(fwd)
+            f"_p_{c}": F.last(observation(c, spec), ignorenulls=True).over(fwd)
             for c in cols
         }
     ).withColumns(
         {
-            f"_n_{c}": F.last(_observed(c, spec), ignorenulls=True).over(bwd)
+            f"_n_{c}": F.last(observation(c, spec), ignorenulls=True).over(bwd)
             for c in cols
         }
     )
@@ -129,13 +129,17 @@ def nearest_observations(
 
 def interpolated_value(c: str, spec: SeriesSpec = DEFAULT_SPEC) -> Column:
     """The filled value of ``c`` from the anchors of :func:`nearest_observations`."""
-    p, n = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
+    return F.coalesce(F.col(c), between(F.col(f"_prev_{c}"), F.col(f"_next_{c}"), spec))
+
+
+def between(p: Column, n: Column, spec: SeriesSpec = DEFAULT_SPEC) -> Column:
+    """The value at a line's time on the straight line from anchor ``p`` to ``n``;
+    that of the only one if the other is missing."""
     ts = F.col(spec.ts)
     dt = F.timestamp_diff("MICROSECOND", p["ts"], ts).cast("double")
     span = F.timestamp_diff("MICROSECOND", p["ts"], n["ts"]).cast("double")
     return (
-        F.when(F.col(c).isNotNull(), F.col(c))
-        .when(p.isNull(), n["v"])
+        F.when(p.isNull(), n["v"])
         .when(n.isNull(), p["v"])
         .when(span == 0, p["v"])
         .otherwise(p["v"] + (n["v"] - p["v"]) * dt / span)
@@ -183,3 +187,43 @@ def fill_median(
         *[F.max(F.when(F.col("measure") == c, F.col("quantiles")[0])).alias(f"_median_{c}") for c in cols]
     )
     return join_groups(df, medians, [key], "left")
+
+
+def filling_errors(masked: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """How far filled values are off at readings that are hidden and filled again.
+
+    ``hidden, n, mae, rmse`` per logger and filled measure, once with single
+    readings hidden and once with whole days. A hidden reading is filled from the
+    nearest others before and after it, or before and after its day. They come
+    from the same per-day windows and carried anchors as in filling, so nothing
+    is filled once per hidden reading.
+    """
+    cols, key = list(spec.imputed), spec.key
+    lines = masked.withColumn("_b", F.to_date(spec.ts))
+    carried = carried_anchors(bucket_ends(lines, cols, spec), cols, spec).select(
+        key, "_b", *[f"_c{side}_{c}" for c in cols for side in "pn"]
+    )
+    day = Window.partitionBy(key, "_b")
+    earlier = day.orderBy(*spec.order).rowsBetween(Window.unboundedPreceding, -1)
+    later = day.orderBy(*[F.col(c).desc() for c in spec.order]).rowsBetween(Window.unboundedPreceding, -1)
+    near = lines.withColumns(
+        {f"_p_{c}": F.last(observation(c, spec), ignorenulls=True).over(earlier) for c in cols}
+    ).withColumns({f"_n_{c}": F.last(observation(c, spec), ignorenulls=True).over(later) for c in cols})
+
+    tests = []
+    for c in cols:
+        before, after = F.col(f"_cp_{c}"), F.col(f"_cn_{c}")
+        alone = between(F.coalesce(f"_p_{c}", before), F.coalesce(f"_n_{c}", after), spec)
+        for hidden, filled in (("reading", alone), ("day", between(before, after, spec))):
+            error = (filled - F.col(c)).alias("error")
+            tests.append(F.struct(F.lit(c).alias("measure"), F.lit(hidden).alias("hidden"), error))
+    return (
+        near.join(carried, [key, "_b"])
+        .select(key, F.inline(F.array(*tests)))
+        .groupBy(key, "measure", "hidden")
+        .agg(
+            F.count("error").alias("n"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        )
+    )
