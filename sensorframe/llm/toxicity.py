@@ -277,7 +277,8 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     # Words that merely stand in copies of a toxic text beside a more telling
     # term explain no document of their own, and go.
     own = (
-        rows.select(most_telling("words").alias("hit"), "toxic")
+        # Otherwise the filter below would have every hit looked up twice.
+        rows.select(most_telling.asNondeterministic()("words").alias("hit"), "toxic")
         .select("hit.*", "toxic")
         .where("term is not null")
         .groupBy("term", "forms")
@@ -328,7 +329,7 @@ def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         for batch in batches:
             yield pd.Series([lexicon.score(t) for t in batch], dtype="float64")
 
-    return docs.withColumn("score", scores("text")).withColumn(
+    return docs.withColumn("score", scores.asNondeterministic()("text")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
 
