@@ -41,8 +41,8 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(number: int) -> str:
-    return uuid.uuid5(uuid.NAMESPACE_OID, str(number)).urn
+def record_id(archive: str, place: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_OID, f"{archive} {place}").urn
 
 
 def http_headers(head: bytes) -> dict[str, str]:
@@ -92,23 +92,26 @@ def _batches(rows: Iterator[tuple[int, dict]]) -> Iterator[pd.DataFrame]:
         waiting.append(row)
         size += n
         if size >= BATCH_BYTES:
-            yield pd.DataFrame(waiting)
+            yield pd.DataFrame(waiting, dtype=object)
             waiting, size = [], 0
     if waiting:
-        yield pd.DataFrame(waiting)
+        yield pd.DataFrame(waiting, dtype=object)
 
 
 def read_arc(spark: SparkSession, path: str, number_header: str = NUMBER_HEADER) -> DataFrame:
     """One row per ARC record under ``path``: header fields, HTTP head, payload
-    and its digest. ``number`` is the capture's own, from ``number_header``."""
+    and its digest. ``number`` is the capture's own, from ``number_header``, or
+    null; ``archive`` and ``place`` tell records apart that share one."""
 
     def rows(files: Iterator[pd.DataFrame]) -> Iterator[tuple[int, dict]]:
-        for content in (c for batch in files for c in batch["content"]):
-            for record, block in arc_records(gzip.GzipFile(fileobj=io.BytesIO(content))):
+        for archive, content in (x for batch in files for x in zip(batch["path"], batch["content"])):
+            for place, (record, block) in enumerate(arc_records(gzip.GzipFile(fileobj=io.BytesIO(content)))):
                 head, _, payload = block.partition(b"\r\n\r\n")
                 number = http_headers(head).get(number_header.lower())
                 yield len(block), {
                     "number": int(number) if number else None,
+                    "archive": archive,
+                    "place": place,
                     **{k: record[k] for k in ("url", "ip", "date", "content_type")},
                     "head": head,
                     "payload": payload,
@@ -116,35 +119,38 @@ def read_arc(spark: SparkSession, path: str, number_header: str = NUMBER_HEADER)
                 }
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("content").mapInPandas(
-        lambda batches: _batches(rows(batches)),
-        "number long, url string, ip string, date string, content_type string, "
+    return files.select("path", "content").mapInPandas(
+        lambda batches: (b.astype({"number": "Int64"}) for b in _batches(rows(batches))),
+        "number long, archive string, place long, url string, ip string, date string, content_type string, "
         "head binary, payload binary, digest string",
     )
 
 
-def warc_record(row, first: int | None) -> bytes:
-    """A response, or a revisit of capture ``first``, without the closing blank lines."""
+def warc_record(row, revisit: bool) -> bytes:
+    """A response, or a revisit of the first record with its payload, without the
+    closing blank lines."""
     d, url = row.date, row.url
     fields = [
-        ("WARC-Type", "response" if first is None else "revisit"),
-        ("WARC-Record-ID", f"<{record_id(row.number)}>"),
+        ("WARC-Type", "revisit" if revisit else "response"),
+        ("WARC-Record-ID", f"<{record_id(row.archive, row.place)}>"),
         ("WARC-Date", f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"),
         ("WARC-Target-URI", url),
         ("WARC-IP-Address", row.ip),
         ("WARC-Payload-Digest", f"sha1:{row.digest}"),
         ("WARC-Payload-Length", str(len(row.payload))),
-        ("WARC-Capture-Number", str(row.number)),
     ]
+    if row.number is not None:
+        fields.append(("WARC-Capture-Number", row.number))
     block = row.head + b"\r\n\r\n"
-    if first is None:
+    if not revisit:
         block += row.payload
     else:
         fields += [
             ("WARC-Profile", REVISIT_PROFILE),
-            ("WARC-Refers-To", f"<{record_id(first)}>"),
-            ("WARC-Refers-To-Number", str(first)),
+            ("WARC-Refers-To", f"<{record_id(row.first_archive, row.first_place)}>"),
         ]
+        if row.first_number is not None:
+            fields.append(("WARC-Refers-To-Number", row.first_number))
     fields += [
         ("WARC-Block-Digest", f"sha1:{payload_digest(block)}"),
         ("Content-Type", "application/http; msgtype=response"),
@@ -157,15 +163,23 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
     """Writes the ARC archives under ``arc_path`` as WARC archives.
 
     Of captures with equal payloads, empty ones included, that with the
-    smallest number is the response. Payloads are not shuffled unless the
-    table of repeated digests is too large to send to every task.
+    smallest number is the response; of records that repeat this number it is the
+    first in the archives. Captures without a number come last and keep none.
+    Payloads are not shuffled unless the table of repeated digests is too large
+    to send to every task.
     """
     records = read_arc(spark, arc_path)
+    first = F.min(F.struct(F.col("number").isNull().alias("unnumbered"), "number", "archive", "place"))
     repeated = (
         records.groupBy("digest")
-        .agg(F.min("number").alias("first"), F.count("*").alias("captures"))
+        .agg(first.alias("first"), F.count("*").alias("captures"))
         .where("captures > 1")
-        .select("digest", "first")
+        .select(
+            "digest",
+            F.col("first.number").cast("string").alias("first_number"),
+            F.col("first.archive").alias("first_archive"),
+            F.col("first.place").cast("string").alias("first_place"),
+        )
     )
     repeated = written(repeated, "digests")
     if repeated.count() <= BROADCAST_ROWS:
@@ -180,12 +194,14 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
         for i, batch in enumerate(batches):
             rows = [opening.encode() + about] if i == 0 else []
             for row in batch.itertuples(index=False):
-                other = None if pd.isna(row.first) or row.first == row.number else int(row.first)
-                rows.append(warc_record(row, other))
+                itself = (row.first_archive, row.first_place) == (row.archive, row.place)
+                rows.append(warc_record(row, revisit=row.first_archive is not None and not itself))
             yield pd.DataFrame({"record": rows})
 
     (
         records.join(repeated, "digest", "left")
+        # As text, since numbers next to nulls would become floats.
+        .withColumns({c: F.col(c).cast("string") for c in ("number", "place")})
         .mapInPandas(write, "record binary")
         .select(F.col("record").cast("string"))
         .write.option("lineSep", "\r\n\r\n")
@@ -195,7 +211,8 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per capture in the WARC archives under ``path``.
+    """One row per capture in the WARC archives under ``path``; ``number`` is null
+    for captures without one.
 
     A response's length and digest are taken from its payload, a revisit's
     from its named fields.
@@ -209,18 +226,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     continue
                 payload = block.partition(b"\r\n\r\n")[2]
                 whole = kind == "response"
+                number, first = (fields.get(f"warc-{f}-number") for f in ("capture", "refers-to"))
                 yield 200, {
-                    "number": int(fields["warc-capture-number"]),
+                    "number": int(number) if number else None,
                     "url": fields["warc-target-uri"],
                     "payload_bytes": len(payload) if whole else int(fields["warc-payload-length"]),
                     "payload_digest": payload_digest(payload) if whole else fields["warc-payload-digest"][5:],
                     "record_type": kind,
-                    "refers_to": None if whole else int(fields["warc-refers-to-number"]),
+                    "refers_to": int(first) if first else None,
                 }
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     return files.select("content").mapInPandas(
-        lambda batches: (b.astype({"refers_to": "Int64"}) for b in _batches(rows(batches))),
+        lambda batches: (b.astype({"number": "Int64", "refers_to": "Int64"}) for b in _batches(rows(batches))),
         "number long, url string, payload_bytes long, payload_digest string, "
         "record_type string, refers_to long",
     )

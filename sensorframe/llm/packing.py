@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +25,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from sensorframe.llm.tables import read, written
-from sensorframe.llm.token_counts import SPLIT, byte_symbols
+from sensorframe.llm.token_counts import SPLIT, WHITE_SPACE, byte_symbols
 
 CAPACITY = 1024
 SEARCH_STEPS = 20_000
 FILLINGS = 8
+LONG_SPACE = re.compile(f"[{WHITE_SPACE}]{{100000,}}")
 
 
 @dataclass(frozen=True)
@@ -180,8 +182,8 @@ def places(plan: list[Pattern], capacity: int) -> dict[str, np.ndarray]:
     return {n: table[n].to_numpy() for n in names}
 
 
-def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizer file, special strings recognised."""
+def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """Ids of a text by the byte-level BPE of a tokenizer file, special strings recognised."""
     with open(vocabulary, encoding="utf-8") as f:
         spec = json.load(f)
     byte_of = {c: b for b, c in byte_symbols().items()}
@@ -191,10 +193,25 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
         for token, i in spec["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding(
-        "vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special
+    made, unsplit = (
+        tiktoken.Encoding("vocabulary", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
+        for split in (SPLIT, r"(?s).+")
     )
 
+    def encode(text: str) -> np.ndarray:
+        # The library cannot split about a million white-space characters in a row.
+        # The split pattern always cuts before the last of them if a word follows.
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids.append(made.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+            ids.append(unsplit.encode_to_numpy(text[run.start() : end]))
+            at = end
+        ids.append(made.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(ids)
+
+    return encode
+
 
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's ids and the
@@ -206,7 +223,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].array, batch["text"].array):
-                ids = np.append(encode.encode_to_numpy(text, allowed_special="all"), end_id)
+                ids = np.append(encode(text), end_id)
                 ids = ids.astype("<u4")
                 start, end = 0, (len(ids) - 1) % capacity + 1
                 piece = 0

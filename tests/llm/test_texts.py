@@ -59,6 +59,12 @@ def test_packing_is_a_round_trip(spark, vocabulary):
     assert len(sequences) == -(-sum(map(len, ids)) // 256)
 
 
+def test_long_white_space_is_encoded_like_any_text(vocabulary):
+    encode, library = packing.encoder(vocabulary), tokenizers.Tokenizer.from_file(vocabulary)
+    for text in ("a" + " " * 1_100_000 + "b", "x\n" * 9 + "\n " * 600_000 + "<|endoftext|>", " \n" + "\t" * 150_000):
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def fewest_bins(sizes, capacity):
     """Brute force over all ways to place each size in an open or a new bin."""
     best = [len(sizes)]

@@ -99,3 +99,14 @@ def test_arc_versions_become_warc(spark, tmp_path):
         assert got[number]["url"] == url
         assert got[number]["payload_bytes"] == len(payload)
         assert got[number]["payload_digest"] == archives.payload_digest(payload)
+
+
+def test_repeated_and_missing_capture_numbers(spark, tmp_path):
+    records = [(8, "http://a/", b"same"), (8, "http://a/", b"same"), (9, "http://b/", b"same"), (2**60 + 1, "http://c/", b"x")]
+    content = arc(1, records).replace(b"X-Capture-Number: 9\r\n", b"X-Capture-Nothing: \r\n")
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "1.arc.gz").write_bytes(gzip.compress(content))
+    archives.convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    got = archives.read_warc(spark, str(tmp_path / "warc")).select("number", "record_type", "refers_to").collect()
+    want = [(8, "response", None), (8, "revisit", 8), (None, "revisit", 8), (2**60 + 1, "response", None)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
