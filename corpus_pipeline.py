@@ -20,13 +20,15 @@ from sensorframe.llm.tables import read, written
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below 0.5 by a lexicon learned from ``labels``."""
     examples = toxicity.training_rows(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    scored = toxicity.score_documents(docs, toxicity.learn_lexicon(examples))
-    return scored.where("predicted = 0").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    scored = toxicity.score_documents(whole, toxicity.learn_lexicon(examples))
+    return scored.where("predicted = 0").select("row.*")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``number`` for each pair of id and text, as ids can be null or repeated."""
-    return docs.withColumn("number", F.xxhash64("doc_id", "text"))
+    """Each ``row`` of ``docs`` with its id and text, and a ``number`` for each pair
+    of them, as ids can be null or repeated. Other columns keep their names."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("number"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     repeated = written(first.where("copies > 1"), "repeated")
     once = known.join(first.where("copies = 1"), "number", "left_semi")
     again = known.join(repeated, "number", "left_semi").dropDuplicates(["number"])
-    return once.union(again).select(docs.columns)
+    return once.union(again).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         known.select(F.col("number").alias("doc_id"), "text"), read(spark, sf_dir, "benchmark")
     )
     leaking = written(leaks.select(F.col("doc_id").alias("number")).distinct(), "leaks")
-    return known.join(leaking, "number", "left_anti").select(docs.columns)
+    return known.join(leaking, "number", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
