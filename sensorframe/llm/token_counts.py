@@ -4,11 +4,13 @@ A text is cut into pre-tokens by the tokenizer's split pattern. Distinct
 pre-tokens are held as one ragged array of symbols; each step finds every
 sequence's lowest-rank adjacent pair and merges it in all sequences at once,
 until no sequence has a mergeable pair. The symbols that survive are the
-tokens.
+tokens. Pre-tokens of thousands of bytes would need as many steps and merge
+pair by pair instead.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -32,6 +34,7 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + ""
 CHARS_AT_ONCE = 1_000_000
 CHUNKS_AT_ONCE = 50_000
 CACHED = 1_000_000
+LONG_PIECE = 1000
 
 
 class SeenCounts(dict):
@@ -70,11 +73,44 @@ class TokenCounter:
         special = [t["content"] for t in spec.get("added_tokens") or []]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.split = regex.compile(SPLIT)
+        self.merges: dict[int, tuple[int, int]] = {}
         self.of_piece: dict[str, int] = {}
         self.after_space = SeenCounts()
 
+    def _left_of_long(self, piece: bytes) -> int:
+        """As :meth:`symbols_left` for one string, from a queue of its pairs."""
+        if not self.merges:
+            self.merges = dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.made[self.ranks].tolist())))
+        ids = [*self.of_byte[np.frombuffer(piece, np.uint8)].tolist(), -1]
+        after, before, left = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1)), len(piece)
+        waiting: list[tuple[int, int, int]] = []
+
+        def wait(i: int) -> None:
+            key = ids[i] * self.size + ids[after[i]]
+            if i >= 0 and ids[after[i]] >= 0 and key in self.merges:
+                heapq.heappush(waiting, (self.merges[key][0], i, key))
+
+        for i in range(len(piece)):
+            wait(i)
+        while waiting:
+            _, i, key = heapq.heappop(waiting)
+            j = after[i]
+            if ids[i] < 0 or ids[j] < 0 or ids[i] * self.size + ids[j] != key:
+                continue  # one of the two has merged with another
+            ids[i], ids[j], left = self.merges[key][1], -1, left - 1
+            after[i], before[after[j]] = after[j], i
+            wait(i)
+            if before[i] >= 0:
+                wait(before[i])
+        return left
+
     def symbols_left(self, pieces: list[bytes]) -> np.ndarray:
         """How many symbols each non-empty byte string keeps after all merges."""
+        long = {i: self._left_of_long(p) for i, p in enumerate(pieces) if len(p) > LONG_PIECE}
+        if long:
+            left = self.symbols_left([b"a" if i in long else p for i, p in enumerate(pieces)])
+            left[list(long)] = list(long.values())
+            return left
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ids = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
         owner = np.repeat(np.arange(len(pieces)), sizes)

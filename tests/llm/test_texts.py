@@ -40,6 +40,16 @@ def test_token_counts_equal_the_library(spark, vocabulary):
     assert [r["over_limit"] for r in got] == [n > 512 for n in want]
 
 
+def test_long_words_are_counted_like_any_text(vocabulary):
+    """Made-up words of up to 200,000 letters."""
+    rng = random.Random(10)
+    texts = ["".join(rng.choices(letters, k=n)) for letters in ("ab", "etaoinshr", "a") for n in (999, 1002, 5000)]
+    texts += ["so " + "".join(rng.choices("etaoinshrdlu", k=200_000)) + " on", "日本語" * 20_000, "-" * 100_001]
+    library = tokenizers.Tokenizer.from_file(vocabulary)
+    want = [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert token_counts.TokenCounter(vocabulary).count(texts) == want
+
+
 def test_packing_is_a_round_trip(spark, vocabulary):
     texts = odd_texts()
     library = tokenizers.Tokenizer.from_file(vocabulary)
