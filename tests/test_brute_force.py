@@ -95,6 +95,13 @@ def test_split_scale_and_linear_fit(spark, sf_small, clean_pd):
     assert row.residual == pytest.approx(row.co_gt - row.co_pred)
 
 
+def test_forest_scores_close_to_the_linear_model(spark, sf_mid):
+    forest = models.fit_random_forest(spark, sf_mid, trees=20).toPandas()
+    scores = {r["model"]: r["r2"] for r in models.compare_models(spark, sf_mid, trees=2).collect()}
+    off = forest.co_gt - forest.prediction
+    assert 1 - (off @ off) / (forest.co_gt.var(ddof=0) * len(forest)) > scores["linear_regression"] - 0.05
+
+
 def test_per_device_calibration(spark, sf_small, clean_pd):
     got = models.per_device_calibration(spark, sf_small).toPandas().set_index("device")
     elig = clean_pd.dropna(subset=[SPEC.label, *SPEC.features])
