@@ -1,7 +1,9 @@
 """Plan checks: no Python row functions, and no window or aggregate that
 gathers all lines into a single partition."""
 
+from sensorframe.operators import impute
 from sensorframe.plans import fleet
+from sensorframe.spec import DEFAULT_SPEC
 
 
 def _plan(df):
@@ -23,3 +25,18 @@ def test_scan_prunes_columns(spark, sf_small):
 def test_profiles_have_no_single_partition_step(spark, sf_small):
     for query in (fleet.describe_measures, fleet.correlation_matrix, fleet.daily_means, fleet.sensor_gaps):
         assert "SinglePartition" not in _plan(query(spark, sf_small))
+
+
+def test_filling_sends_each_line_once(spark, sf_small):
+    masked = fleet.masked(spark, sf_small)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        anchored = impute.nearest_observations(masked, DEFAULT_SPEC.imputed)
+        plan = _plan(anchored)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # A join by other keys than those of the windows would send all lines again.
+    assert plan.split("Window")[0].count("Exchange") == 0
+    # Complete readings, by far the most, carry no anchors.
+    assert anchored.where("t is not null and (_prev_t is not null or _next_t is not null)").count() == 0
