@@ -1,6 +1,8 @@
 """Plan checks: no Python row functions, and no window or aggregate that
 gathers all lines into a single partition."""
 
+import re
+
 from sensorframe.operators import impute
 from sensorframe.plans import fleet
 from sensorframe.spec import DEFAULT_SPEC
@@ -40,3 +42,10 @@ def test_filling_sends_each_line_once(spark, sf_small):
     assert plan.split("Window")[0].count("Exchange") == 0
     # Complete readings, by far the most, carry no anchors.
     assert anchored.where("t is not null and (_prev_t is not null or _next_t is not null)").count() == 0
+
+
+def test_neighbours_on_both_sides_share_one_sort(spark, sf_small):
+    masked = fleet.masked(spark, sf_small)
+    for df in (impute.nearest_observations(masked, DEFAULT_SPEC.imputed), impute.filling_errors(masked)):
+        # Lines that already carry observations are many times as long.
+        assert len(re.findall(r"Sort \[_s#[^\]]* ts#", _plan(df).split("Initial Plan")[0])) == 1
