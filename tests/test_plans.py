@@ -49,3 +49,9 @@ def test_neighbours_on_both_sides_share_one_sort(spark, sf_small):
     for df in (impute.nearest_observations(masked, DEFAULT_SPEC.imputed), impute.filling_errors(masked)):
         # Lines that already carry observations are many times as long.
         assert len(re.findall(r"Sort \[_s#[^\]]* ts#", _plan(df).split("Initial Plan")[0])) == 1
+
+
+def test_parsing_reads_each_text_once(spark, sf_small):
+    plan = _plan(fleet.parse_raw_readings(spark, sf_small))
+    assert "Filter (" not in plan and "PushedFilters: []" in plan
+    assert fleet.parse_raw_readings(spark, sf_small).where("ts is null").count() == 0
