@@ -3,7 +3,9 @@ gathers all lines into a single partition."""
 
 import re
 
-from sensorframe.operators import impute
+from pyspark.sql import functions as F
+
+from sensorframe.operators import cleaning, impute
 from sensorframe.plans import fleet
 from sensorframe.spec import DEFAULT_SPEC
 
@@ -55,3 +57,20 @@ def test_parsing_reads_each_text_once(spark, sf_small):
     plan = _plan(fleet.parse_raw_readings(spark, sf_small))
     assert "Filter (" not in plan and "PushedFilters: []" in plan
     assert fleet.parse_raw_readings(spark, sf_small).where("ts is null").count() == 0
+
+
+def test_only_blocks_with_repeated_lines_are_sent(spark, sf_small, tmp_path):
+    raw = fleet.raw(spark, sf_small)
+    # Made up for the test: a line without a number, twice.
+    odd = raw.limit(1).withColumn("line_no", F.lit(None).cast("int"))
+    raw.union(odd).union(odd).repartitionByRange(16, "source_file", "line_no").write.parquet(f"{tmp_path}/many")
+    many = spark.read.schema(raw.schema).parquet(f"{tmp_path}/many")
+    found = cleaning.classify_lines(many)
+    assert "LeftAnti" in _plan(found) and "LeftSemi" in _plan(found)
+    # One piece is sent as a whole.
+    whole = cleaning.classify_lines(many.coalesce(1))
+    assert "LeftAnti" not in _plan(whole)
+    cols = ["source_file", "line_no", "received_at", "ts", "t", "reason"]
+    assert found.select(cols).exceptAll(whole.select(cols)).count() == 0
+    assert found.count() == whole.count() == many.count()
+    assert found.where("reason = 'repeat'").count() > found.where("reason = 'repeat' and line_no is null").count() == 1
