@@ -28,6 +28,18 @@ from sensorframe.spec import DEFAULT_SPEC, SeriesSpec
 PARTITION = "reading_month"
 
 
+def clean_by_month(masked: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """The clean table in the order in which it is stored.
+
+    Gaps are filled by month, so a logger's month is already in one task and its
+    lines need not be sent again.
+    """
+    clean = cleaning.fill_masked(masked, spec, bucket=F.to_date(F.date_trunc("month", spec.ts)))
+    return clean.withColumn(PARTITION, F.date_format(spec.ts, "yyyy-MM")).sortWithinPartitions(
+        PARTITION, spec.key, spec.ts
+    )
+
+
 def run_cleaning_job(
     spark: SparkSession, base_dir: str, out_dir: str, spec: SeriesSpec = DEFAULT_SPEC
 ) -> dict[str, str]:
@@ -46,11 +58,8 @@ def run_cleaning_job(
     )
     masked.write.mode("overwrite").parquet(paths["masked"])
     masked = spark.read.parquet(paths["masked"])
-    clean = cleaning.fill_masked(masked, spec)
     (
-        clean.withColumn(PARTITION, F.date_format(spec.ts, "yyyy-MM"))
-        .repartition(PARTITION, spec.key)
-        .sortWithinPartitions(PARTITION, spec.key, spec.ts)
+        clean_by_month(masked, spec)
         .write.mode("overwrite")
         .partitionBy(PARTITION)
         .parquet(paths["clean"])

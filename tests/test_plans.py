@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from sensorframe.operators import cleaning, impute
-from sensorframe.plans import fleet
+from sensorframe.plans import fleet, jobs
 from sensorframe.spec import DEFAULT_SPEC
 
 
@@ -74,3 +74,8 @@ def test_only_blocks_with_repeated_lines_are_sent(spark, sf_small, tmp_path):
     assert found.select(cols).exceptAll(whole.select(cols)).count() == 0
     assert found.count() == whole.count() == many.count()
     assert found.where("reason = 'repeat'").count() > found.where("reason = 'repeat' and line_no is null").count() == 1
+
+
+def test_clean_table_is_stored_as_it_was_filled(spark, sf_small):
+    plan = _plan(jobs.clean_by_month(fleet.masked_once(spark, sf_small))).split("Initial Plan")[0]
+    assert plan.count("REPARTITION_BY_COL") == 1
