@@ -1,9 +1,10 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from sensorframe.operators import cleaning, distribution, profile, timeseries
-from sensorframe.session import build_session, new_state_dir
+from sensorframe.session import build_session, checkpoint_root, new_state_dir
 from sensorframe.sources.tables import RAW_SCHEMA, read_table
 from sensorframe.spec import DEFAULT_SPEC as SPEC
 from sensorframe.streaming import streams
@@ -30,6 +31,18 @@ def test_a_replayed_run_keeps_its_lines(spark, raw):
     assert rows(store.masked()) == before
 
 
+def test_a_batch_is_kept_in_compact_files(spark, raw):
+    store = LineStore(spark, new_state_dir(spark, "compact"))
+
+    def checkpoints():
+        return sorted(Path(checkpoint_root(spark)).glob("**/rdd-*"))
+
+    before = checkpoints()
+    store.ingest(raw, 0)
+    # Checkpoints hold whole rows, several times as long as columns.
+    assert store.masked().count() > 0 and checkpoints() == before
+
+
 def test_a_stop_before_the_refresh_is_made_good(spark, raw):
     store = LineStore(spark, new_state_dir(spark, "stopped"))
     early = raw.where("received_at < '2021-05-01'")
