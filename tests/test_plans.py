@@ -46,6 +46,26 @@ def test_filling_sends_each_line_once(spark, sf_small):
     assert anchored.where("t is not null and (_prev_t is not null or _next_t is not null)").count() == 0
 
 
+def test_lines_stored_by_day_are_filled_where_they_are(spark, sf_small):
+    masked = fleet.masked_once(spark, sf_small)
+    # Made up for the test: a reading whose logger has no name.
+    masked = masked.union(masked.limit(1).withColumn("device", F.lit(None).cast("string")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = impute.stored_by_bucket(masked, 50_000)
+        filled = cleaning.fill_masked(stored).drop(*impute.BUCKET)
+        lines = _plan(filled).split("Window")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    below = next(part for part in lines[1:] if "FileScan" in part).split("FileScan")[0]
+    assert "Exchange" not in lines[0] and "Exchange" not in below
+    assert "REPARTITION_BY_COL" not in _plan(fleet.clean(spark, sf_small))
+    other = cleaning.fill_masked(masked)
+    assert filled.columns == other.columns and filled.count() == other.count() == masked.count()
+    assert filled.exceptAll(other).count() == 0
+
+
 def test_neighbours_on_both_sides_share_one_sort(spark, sf_small):
     masked = fleet.masked(spark, sf_small)
     for df in (impute.nearest_observations(masked, DEFAULT_SPEC.imputed), impute.filling_errors(masked)):
